@@ -74,6 +74,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, stored_order: bool
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing landed documents is CPU-bound; a small file of large bodies would otherwise
+    be parsed by a single task.  A scan that already has enough partitions (any large
+    input) is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stored_order_key() -> "F.Column":
     """Sort key of the stored order, usable in ``min_by`` / ``max_by``."""
     return F.struct(F.col(FILE_COL), F.col(ROW_COL))
