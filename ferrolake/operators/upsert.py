@@ -102,3 +102,43 @@ def insert_new(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     if target is None:
         return firsts
     return firsts.join(target.select(*keys), on=list(keys), how="left_anti")
+
+
+FIRST_ORDER = "_first_order"
+LAST_ORDER = "_last_order"
+
+
+def merge_ordered(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
+                  first_cols: Sequence[str], last_cols: Sequence[str],
+                  order_by: Sequence[str | Column]) -> DataFrame:
+    """Order-aware upsert for batches that may arrive out of order.
+
+    The table keeps, per key, the order value of the row that set ``first_cols`` (the
+    smallest seen) and of the row that set ``last_cols`` (the largest seen), in the
+    hidden columns ``_first_order`` and ``_last_order``.  Merging any split of the rows,
+    in any sequence, therefore gives the table a single ordered upsert would give, and
+    merging a batch twice changes nothing.
+    """
+    order = _order_struct(order_by)
+    aggs = [F.min(order).alias(FIRST_ORDER), F.max(order).alias(LAST_ORDER)]
+    if first_cols:
+        aggs.append(F.min_by(F.struct(*first_cols), order).alias("_f"))
+    if last_cols:
+        aggs.append(F.max_by(F.struct(*last_cols), order).alias("_l"))
+    collapsed = batch.groupBy(*keys).agg(*aggs).select(
+        *keys, FIRST_ORDER, LAST_ORDER,
+        *[F.col(f"_f.{c}").alias(c) for c in first_cols], *[F.col(f"_l.{c}").alias(c) for c in last_cols])
+    if target is None:
+        return collapsed
+    t, b = target.alias("t"), collapsed.alias("b")
+    joined = t.join(b, on=list(keys), how="full_outer")
+    b_first = F.col(f"t.{FIRST_ORDER}").isNull() | (F.col(f"b.{FIRST_ORDER}") < F.col(f"t.{FIRST_ORDER}"))
+    b_last = F.col(f"t.{LAST_ORDER}").isNull() | (F.col(f"b.{LAST_ORDER}") > F.col(f"t.{LAST_ORDER}"))
+    b_first = F.col(f"b.{FIRST_ORDER}").isNotNull() & b_first
+    b_last = F.col(f"b.{LAST_ORDER}").isNotNull() & b_last
+    out = [F.col(k) for k in keys]
+    out.append(F.when(b_first, F.col(f"b.{FIRST_ORDER}")).otherwise(F.col(f"t.{FIRST_ORDER}")).alias(FIRST_ORDER))
+    out.append(F.when(b_last, F.col(f"b.{LAST_ORDER}")).otherwise(F.col(f"t.{LAST_ORDER}")).alias(LAST_ORDER))
+    out += [F.when(b_first, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in first_cols]
+    out += [F.when(b_last, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in last_cols]
+    return joined.select(*out)

@@ -57,9 +57,18 @@ class TableStore:
             return None
         return self.spark.read.parquet(versions[-1][1])
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back from storage."""
-        version = self.current_version(name) + 1
+    def replace(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the next version and return it read back from storage.
+
+        A caller that numbers its versions (a stream passes micro-batch id + 1) gets the
+        stored version back, unwritten, when that version is already committed.
+        """
+        if version is not None:
+            done = dict(self._committed(self.path(name), _VERSION))
+            if version in done:
+                return self.spark.read.parquet(done[version])
+        else:
+            version = self.current_version(name) + 1
         target = f"{self.path(name)}/{_VERSION}{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
