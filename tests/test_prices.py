@@ -37,8 +37,8 @@ def test_malformed_payloads_give_no_ticks(spark):
             (3, "s", at(2025, 3, 4), '{"error": {"code": 429}}'), (4, "s", at(2025, 3, 4), good[:40]),
             (5, "s", at(2025, 3, 4), '{"data": []}')]
     ticks = price_ticks(payloads(spark, rows)).collect()
-    assert sorted((t.payload_id, t.tick_ts.astimezone(UTC).hour, t.price) for t in ticks) == [
-        (1, 7, 11.42), (1, 7, None)]
+    got = sorted((t.payload_id, t.tick_ts.astimezone(UTC).strftime("%H:%M"), t.price) for t in ticks)
+    assert got == [(1, "07:15", 11.42), (1, "07:30", None)]
 
 
 def test_hours_between_ticks_are_null(spark):
