@@ -20,7 +20,7 @@ from ..operators.columns import materialize
 from ..operators.upsert import last_per_key, upsert
 from ..sources import archive
 from ..sources.payloads import payload_hours, price_ticks as unnest_ticks
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 from ..store import TableStore
 from .warehouse import add_time_keys
 
@@ -43,11 +43,11 @@ def hourly(payloads: DataFrame) -> DataFrame:
 
 
 def price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unnest_ticks(spread(read_table(spark, data_dir, "price_payloads")))
+    return unnest_ticks(read_table(spark, data_dir, "price_payloads"))
 
 
 def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly(spread(read_table(spark, data_dir, "price_payloads")))
+    return hourly(read_table(spark, data_dir, "price_payloads"))
 
 
 def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def append_archive(spark: SparkSession, payloads: DataFrame, path: str) -> DataF
 
 
 def price_archive_append(spark: SparkSession, data_dir: str, archive_path: str) -> DataFrame:
-    return append_archive(spark, spread(read_table(spark, data_dir, "price_payloads")), archive_path)
+    return append_archive(spark, read_table(spark, data_dir, "price_payloads"), archive_path)
 
 
 def clean_price_series(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -301,7 +301,7 @@ FACT_COLUMNS = ["series_id", "time_key", "price"]
 def run_energy_price_ingest(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Hourly prices into the price fact (keyed series and Vienna hour label, the later
     hour winning on the repeated autumn label), new time rows, and the archive."""
-    payloads = spread(read_table(spark, data_dir, "price_payloads"))
+    payloads = read_table(spark, data_dir, "price_payloads")
     rows = hourly(payloads).checkpoint(eager=True)
     fact = upsert(store.read("fact_energy_price"), rows, ["series_id", "time_key"], ["price"],
                   ["hour_start"], FACT_COLUMNS)

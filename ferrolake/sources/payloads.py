@@ -4,9 +4,8 @@ A good body is ``{"data": [{"date": "<ISO date-time with offset>", "value": <pri
 Bodies are parsed with a declared schema; a NULL, truncated or error body parses to
 no ticks instead of failing the job.
 
-Hourly means are computed *inside each payload row* with higher-order functions, so
-ticks are never shuffled: only the (at most 25) hourly rows of a payload leave its
-task.
+Hourly means are partial-aggregated in the task that parses the payload, so only
+the hourly rows of a payload (at most 25 for a delivery day) are shuffled.
 """
 
 from __future__ import annotations
@@ -30,33 +29,6 @@ def tick_array(body: Column) -> Column:
     return F.filter(ticks, lambda t: t.getField("ts").isNotNull())
 
 
-def hourly_array(ticks: Column, empty_hours: bool = True) -> Column:
-    """``array<struct<hour_start, price, n>>``: mean price per UTC hour of the ticks.
-
-    With ``empty_hours`` every hour from the first tick's hour to the last tick's hour
-    is present, its price NULL when it holds no priced tick; otherwise only hours with
-    a priced tick appear.
-    """
-    first = utc_hour_floor(F.array_min(ticks.getField("ts")))
-    last = utc_hour_floor(F.array_max(ticks.getField("ts")))
-    hours = F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
-
-    def per_hour(h: Column) -> Column:
-        end = h + F.expr("INTERVAL 1 HOUR")
-        priced = F.filter(ticks, lambda t: (t.getField("ts") >= h) & (t.getField("ts") < end)
-                          & t.getField("price").isNotNull())
-        n = F.size(priced)
-        total = F.aggregate(priced, F.lit(0.0), lambda acc, t: acc + t.getField("price"))
-        return F.struct(h.alias("hour_start"),
-                        F.when(n > 0, total / n).alias("price"),
-                        n.alias("n"))
-
-    rows = F.transform(hours, per_hour)
-    if not empty_hours:
-        rows = F.filter(rows, lambda r: r.getField("n") > 0)
-    return F.when(F.size(ticks) > 0, rows)
-
-
 def price_ticks(payloads: DataFrame) -> DataFrame:
     """One row per tick: payload_id, series_id, fetched_at, tick_ts, price."""
     t = payloads.select("payload_id", "series_id", "fetched_at",
@@ -66,10 +38,26 @@ def price_ticks(payloads: DataFrame) -> DataFrame:
 
 
 def payload_hours(payloads: DataFrame, empty_hours: bool = True) -> DataFrame:
-    """Each payload's own hourly means: payload_id, series_id, fetched_at, hour_start, price."""
-    parsed = materialize(payloads.select("payload_id", "series_id", "fetched_at", "body"),
-                         "_ticks", tick_array(F.col("body")))
-    h = parsed.select("payload_id", "series_id", "fetched_at",
-                      F.explode(hourly_array(F.col("_ticks"), empty_hours)).alias("h"))
-    return h.select("payload_id", "series_id", "fetched_at",
-                    F.col("h.hour_start").alias("hour_start"), F.col("h.price").alias("price"))
+    """Each payload's own hourly means: payload_id, series_id, fetched_at, hour_start, price.
+
+    Ticks are grouped by UTC hour ``[h, h+1)``.  With ``empty_hours`` every hour from
+    the payload's first tick hour to its last appears, its price NULL when it holds no
+    priced tick; otherwise only hours with a priced tick appear.  The ticks of one
+    payload sit in one task, so partial aggregation leaves at most one row per hour
+    of a payload before the shuffle.
+    """
+    keys = ["payload_id", "series_id", "fetched_at"]
+    parsed = materialize(payloads.select(*keys, "body"), "_ticks", tick_array(F.col("body")))
+    ticks = parsed.select(*keys, F.explode("_ticks").alias("t")).select(
+        *keys, utc_hour_floor(F.col("t.ts")).alias("hour_start"), F.col("t.price").alias("price"))
+    if empty_hours:
+        first = utc_hour_floor(F.array_min(F.col("_ticks.ts")))
+        last = utc_hour_floor(F.array_max(F.col("_ticks.ts")))
+        spine = parsed.where(F.size("_ticks") > 0).select(
+            *keys, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
+            F.lit(None).cast("double").alias("price"))
+        ticks = ticks.unionByName(spine)
+    else:
+        ticks = ticks.where(F.col("price").isNotNull())
+    return ticks.groupBy(*keys, "hour_start").agg(F.avg("price").alias("price")).select(
+        "payload_id", "series_id", "fetched_at", "hour_start", "price")

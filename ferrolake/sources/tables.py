@@ -44,6 +44,10 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Tables that grow with the business; the others are small fixed lookups.
+GROWING = {"customers", "machines", "sales_orders", "order_lines", "stock_ledger", "production_runs",
+           "price_payloads", "web_documents"}
+
 # Columns that give the stored order of a row: its file, then its position in the file.
 FILE_COL = "_src_file"
 ROW_COL = "_src_row"
@@ -62,7 +66,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, stored_order: bool
 
     With ``stored_order`` the file path and row position of every row are added as
     ``_src_file`` and ``_src_row``, so "first row in stored order" is well defined
-    however Spark splits the files.
+    however Spark splits the files.  A growing table that yields fewer scan partitions
+    than the cluster has cores is spread first (see ``spread``).
     """
     df = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
     if stored_order:
@@ -71,14 +76,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, stored_order: bool
             F.col("_metadata.file_path").alias(FILE_COL),
             F.col("_metadata.row_index").alias(ROW_COL),
         )
+    if name in GROWING:
+        df = spread(df)
     return df
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
-    Parsing landed documents is CPU-bound; a small file of large bodies would otherwise
-    be parsed by a single task.  A scan that already has enough partitions (any large
+    A Parquet row group is never split, so a file written as one row group is scanned
+    by one task, and so is everything up to the first shuffle (parsing documents, the
+    partial aggregations).  A scan that already has enough partitions (any large
     input) is returned unchanged, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
