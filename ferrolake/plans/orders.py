@@ -267,3 +267,11 @@ def run_order_intake(spark: SparkSession, data_dir: str, store: TableStore,
 def order_intake(spark: SparkSession, data_dir: str, store_root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Entry point: run the intake against the order store at ``store_root``."""
     return run_order_intake(spark, data_dir, TableStore(spark, store_root), as_of)
+
+
+# -- reference SQL (DuckDB, over the source tables by name), used as test oracles ---------------
+LATEST_STOCK_SQL = """
+SELECT material_id, ledger_id, quantity, min_quantity, stock_date
+FROM stock_ledger
+QUALIFY row_number() OVER (PARTITION BY material_id ORDER BY ledger_id DESC) = 1
+"""

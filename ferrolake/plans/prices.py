@@ -309,3 +309,113 @@ def run_energy_price_ingest(spark: SparkSession, data_dir: str, store: TableStor
     add_time_keys(store, fact.select("time_key"))
     append_archive(spark, payloads, store.path("price_archive"))
     return fact
+
+
+# -- reference SQL (DuckDB, over the source tables by name), used as test oracles ---------------
+_TICKS_CTE = """
+ticks AS (
+  SELECT payload_id, series_id, fetched_at,
+         TRY_CAST(e ->> 'date' AS TIMESTAMPTZ) AS tick_ts, TRY_CAST(e ->> 'value' AS DOUBLE) AS price
+  FROM price_payloads, unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS u(e)
+  WHERE json_valid(body) AND json_type(json_extract(body, '$.data')) = 'ARRAY'),
+valid_ticks AS (SELECT * FROM ticks WHERE tick_ts IS NOT NULL)"""
+_HOURLY_CTE = _TICKS_CTE + """,
+hours AS (
+  SELECT payload_id, series_id, fetched_at, to_timestamp(floor(epoch(tick_ts) / 3600) * 3600) AS hour_start, price
+  FROM valid_ticks),
+spans AS (
+  SELECT payload_id, series_id, fetched_at, min(hour_start) AS lo, max(hour_start) AS hi
+  FROM hours GROUP BY ALL),
+spine AS (
+  SELECT payload_id, series_id, fetched_at, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start,
+         CAST(NULL AS DOUBLE) AS price
+  FROM spans),
+payload_hours AS (
+  SELECT payload_id, series_id, fetched_at, hour_start,
+         CAST(sum(CAST(price AS DECIMAL(28, 10))) AS DOUBLE) / count(price) AS price
+  FROM (SELECT * FROM hours UNION ALL SELECT * FROM spine) GROUP BY ALL),
+hourly AS (
+  SELECT series_id, hour_start, strftime(timezone('Europe/Vienna', hour_start), '%Y-%m-%d:%H-00') AS time_key,
+         price, payload_id
+  FROM payload_hours
+  QUALIFY row_number() OVER (PARTITION BY series_id, hour_start ORDER BY fetched_at DESC, payload_id DESC) = 1),
+prices AS (
+  SELECT series_id, hour_start, price, timezone('Europe/Vienna', hour_start) AS wall
+  FROM hourly WHERE price IS NOT NULL)"""
+
+PRICE_TICKS_SQL = "WITH " + _TICKS_CTE + """
+SELECT payload_id, series_id, fetched_at, tick_ts, price FROM valid_ticks"""
+
+HOURLY_PRICES_SQL = "WITH " + _HOURLY_CTE + """
+SELECT series_id, hour_start, time_key, price, payload_id FROM hourly"""
+
+PRICE_ARCHIVE_LINES_SQL = "WITH " + _HOURLY_CTE + """
+SELECT series_id, hour_start,
+       strftime(timezone('Europe/Vienna', hour_start), '%d.%m.%Y;%H:%M') || ';CET;'
+       || strftime(timezone('Europe/Vienna', hour_start) + INTERVAL 1 HOUR, '%H:%M') || ';CET;'
+       || CASE WHEN price IS NULL THEN 'nan'
+               ELSE replace(CAST(round(CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 10)), 2) AS VARCHAR), '.', ',')
+          END AS line
+FROM hourly"""
+
+PRICE_SUMMARY_SQL = "WITH " + _HOURLY_CTE + """
+SELECT series_id, count(price) AS n, avg(price) AS mean, stddev_samp(price) AS std, min(price) AS min,
+       quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.5) AS median,
+       quantile_cont(price, 0.75) AS q75, max(price) AS max
+FROM prices GROUP BY series_id"""
+
+PRICE_BOXPLOT_STATS_SQL = "WITH " + _HOURLY_CTE + """,
+q AS (
+  SELECT series_id, count(*) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+         quantile_cont(price, 0.75) AS q3
+  FROM prices GROUP BY series_id),
+w AS (
+  SELECT q.*, min(price) FILTER (WHERE price >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+         max(price) FILTER (WHERE price <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+  FROM prices JOIN q USING (series_id) GROUP BY ALL)
+SELECT w.series_id, n, q1, median, q3, lower_whisker, upper_whisker,
+       (SELECT count(*) FROM prices p WHERE p.series_id = w.series_id
+          AND (p.price < lower_whisker OR p.price > upper_whisker)) AS outliers,
+       median - 1.57 * (q3 - q1) / sqrt(n) AS notch_low, median + 1.57 * (q3 - q1) / sqrt(n) AS notch_high
+FROM w"""
+
+PRICE_BY_WEEKDAY_SQL = "WITH " + _HOURLY_CTE + """
+SELECT series_id, CAST(isodow(wall) - 1 AS INTEGER) AS weekday_num,
+       ['Montag', 'Dienstag', 'Mittwoch', 'Donnerstag', 'Freitag', 'Samstag', 'Sonntag'][isodow(wall)] AS weekday_name,
+       count(*) AS n, min(price) AS min, avg(price) AS mean, max(price) AS max
+FROM prices GROUP BY ALL"""
+
+PRICE_BY_MONTH_SQL = "WITH " + _HOURLY_CTE + """
+SELECT series_id, CAST(month(wall) AS INTEGER) AS month,
+       ['Januar', 'Februar', 'März', 'April', 'Mai', 'Juni', 'Juli', 'August', 'September', 'Oktober',
+        'November', 'Dezember'][month(wall)] AS month_name,
+       count(*) AS n, avg(price) AS mean
+FROM prices GROUP BY ALL"""
+
+PRICE_BY_HOUR_SQL = "WITH " + _HOURLY_CTE + """
+SELECT series_id, CAST(hour(wall) AS INTEGER) AS hour_of_day, count(*) AS n, avg(price) AS mean
+FROM prices GROUP BY ALL"""
+
+MINMAX_FIT_SQL = "WITH " + _HOURLY_CTE + """
+SELECT series_id, count(*) AS n, min(price) AS lo, max(price) AS hi FROM prices GROUP BY series_id"""
+
+MINMAX_SCALE_SQL = "WITH " + _HOURLY_CTE + """,
+b AS (SELECT series_id, min(price) AS lo, max(price) AS hi FROM prices GROUP BY series_id)
+SELECT series_id, hour_start, price, CASE WHEN hi = lo THEN 0.0 ELSE (price - lo) / (hi - lo) END AS scaled
+FROM prices JOIN b USING (series_id)"""
+
+PRICE_AUTOCORRELATION_SQL = "WITH " + _HOURLY_CTE + """,
+x AS (
+  SELECT series_id, price, row_number() OVER (PARTITION BY series_id ORDER BY hour_start) AS i
+  FROM prices QUALIFY i <= 336),
+s AS (SELECT series_id, count(*) AS n, avg(price) AS m FROM x GROUP BY series_id HAVING count(*) >= 2),
+d AS (SELECT x.series_id, x.i, x.price - s.m AS d FROM x JOIN s USING (series_id)),
+den AS (SELECT series_id, sum(d * d) AS den FROM d GROUP BY series_id),
+lags AS (SELECT s.series_id, s.n, l.lag FROM s, range(1, 337) AS l(lag) WHERE l.lag <= s.n),
+num AS (
+  SELECT a.series_id, b.i - a.i AS lag, sum(a.d * b.d) AS num
+  FROM d a JOIN d b ON a.series_id = b.series_id AND b.i > a.i GROUP BY ALL)
+SELECT lags.series_id, CAST(lags.lag AS INTEGER) AS lag,
+       CASE WHEN den.den = 0 THEN NULL ELSE coalesce(num.num, 0) / den.den END AS r,
+       1.96 / sqrt(lags.n) AS band95, 2.576 / sqrt(lags.n) AS band99
+FROM lags JOIN den USING (series_id) LEFT JOIN num USING (series_id, lag)"""

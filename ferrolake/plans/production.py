@@ -92,3 +92,37 @@ def by_shift(fact: DataFrame) -> DataFrame:
 
 def production_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_shift(fact_production(spark, data_dir))
+
+
+# -- reference SQL (DuckDB, over the source tables by name), used as test oracles ---------------
+SHIFT_CALENDAR_SQL = """
+SELECT run_id, machine_id, start_ts, CAST(floor(hour(start_ts) / 8) AS INTEGER) AS shift,
+       hour(start_ts) >= 10 AND hour(start_ts) < 16 AS high_load
+FROM production_runs
+"""
+MAINTENANCE_HOURS_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY start_ts, run_id) AS run_number
+  FROM production_runs)
+SELECT run_id, machine_id, start_ts, run_number,
+       run_number BETWEEN 2000 AND 4000 AS in_maintenance,
+       CASE WHEN run_number BETWEEN 2000 AND 4000 THEN 0 ELSE utilization END AS utilization,
+       CASE WHEN run_number BETWEEN 2000 AND 4000 THEN 0.0 ELSE output END AS output,
+       CASE WHEN run_number BETWEEN 2000 AND 4000 THEN 0.0 ELSE scrap END AS scrap,
+       CASE WHEN run_number BETWEEN 2000 AND 4000 THEN 0.0 ELSE energy_kwh END AS energy_kwh
+FROM numbered
+"""
+PRODUCTION_BY_SHIFT_SQL = """
+WITH fact AS (
+  SELECT machine_id, strptime(strftime(start_ts, '%Y-%m-%d %H:%M'), '%Y-%m-%d %H:%M') AS t,
+         output, scrap, energy_kwh
+  FROM production_runs
+  WHERE product_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, machine_id, strftime(start_ts, '%Y-%m-%d:%H-%M')
+                             ORDER BY run_id DESC) = 1)
+SELECT machine_id, CAST(t AS DATE) AS day, CAST(floor(hour(t) / 8) AS INTEGER) AS shift,
+       count(*) AS runs, sum(output) AS output, sum(scrap) AS scrap, sum(energy_kwh) AS energy_kwh,
+       count(*) FILTER (WHERE hour(t) >= 10 AND hour(t) < 16) AS high_load_runs
+FROM fact
+GROUP BY ALL
+"""

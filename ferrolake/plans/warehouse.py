@@ -285,3 +285,26 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
     if time_dim is not None:
         counts.append(("time_dim", time_dim.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# -- reference SQL (DuckDB, over the source tables by name), used as test oracles ---------------
+DIM_CUSTOMER_SQL = "SELECT customer_id, company, street, postal_code, city, country FROM customers"
+DIM_MACHINE_SQL = ("SELECT machine_id, machine_type, 'Unbekannt' AS location, maintenance_status, "
+                   "hourly_kwh AS energy_consumption FROM machines")
+DIM_MATERIAL_SQL = "SELECT material_id, name AS material_name, unit FROM materials"
+DIM_PRODUCT_SQL = "SELECT product_id, name, product_type, unit_price FROM products"
+BOM_BRIDGE_SQL = "SELECT bom_id, product_id, material_id, ratio FROM bom"
+FACT_PRODUCTION_SQL = """
+SELECT product_id, machine_id, strftime(start_ts, '%Y-%m-%d:%H-%M') AS time_key,
+       utilization, output, scrap, energy_kwh
+FROM production_runs
+WHERE product_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_id, machine_id, strftime(start_ts, '%Y-%m-%d:%H-%M')
+                           ORDER BY run_id DESC) = 1
+"""
+INVENTORY_SNAPSHOT_SQL = """
+SELECT '2025-06-15:00-00' AS time_key, material_id, quantity, min_quantity
+FROM stock_ledger
+WHERE stock_date <= DATE '2025-06-15'
+QUALIFY row_number() OVER (PARTITION BY material_id ORDER BY stock_date DESC, ledger_id DESC) = 1
+"""

@@ -59,5 +59,8 @@ def payload_hours(payloads: DataFrame, empty_hours: bool = True) -> DataFrame:
         ticks = ticks.unionByName(spine)
     else:
         ticks = ticks.where(F.col("price").isNotNull())
-    return ticks.groupBy(*keys, "hour_start").agg(F.avg("price").alias("price")).select(
+    # Summed as exact decimals, so a mean such as 15.815 is not left at 15.8149999… and
+    # later rounds half-up as written.
+    mean = F.avg(F.col("price").cast("decimal(28,10)")).cast("double")
+    return ticks.groupBy(*keys, "hour_start").agg(mean.alias("price")).select(
         "payload_id", "series_id", "fetched_at", "hour_start", "price")
