@@ -9,8 +9,6 @@ exact percentiles and per-series arrays of at most 336 values are bounded.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ from ..sources.tables import read_table
 from ..store import TableStore
 from .warehouse import add_time_keys
 
-log = logging.getLogger(__name__)
-
 ACF_LAGS = 336
 QUANTILE_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
