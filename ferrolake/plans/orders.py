@@ -209,6 +209,23 @@ def daily_stock_positions(spark: SparkSession, data_dir: str, as_of: dt.date = A
     return stock_positions(read_table(spark, data_dir, "stock_ledger"), moves)
 
 
+def below_minimum(positions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Movement days on which a material's stock falls under its safety stock (the
+    minimum of its last ledger row); a material without a minimum is never flagged."""
+    minimum = bounded_broadcast(last_stock(ledger).where(F.col("min_quantity").isNotNull())
+                                .select("material_id", "min_quantity"), max_rows=1_000_000)
+    short = positions.join(minimum, "material_id").where(F.col("stock") < F.col("min_quantity"))
+    return short.select("material_id", "day", "stock", F.col("min_quantity").cast("decimal(38,4)").alias("min_quantity"),
+                        (F.col("min_quantity") - F.col("stock")).cast("decimal(38,4)").alias("shortfall"))
+
+
+def stock_below_minimum(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    orders, lines, bom = _imported(spark, data_dir, as_of)
+    moves = movements(inflow(explode_purchases(lines, orders, bom)), outflow(lines, orders, bom))
+    ledger = read_table(spark, data_dir, "stock_ledger")
+    return below_minimum(stock_positions(ledger, moves), ledger)
+
+
 # -- reconciliation ---------------------------------------------------------------------------
 def reconcile(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Stated order total against the exact sum of the order's lines."""

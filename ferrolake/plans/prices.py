@@ -52,6 +52,30 @@ def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         "series_id", "hour_start", "price")
 
 
+def gaps(prices: DataFrame, zone: str = VIENNA) -> DataFrame:
+    """Per series and local day between its first and last priced hour, the hours the
+    day has (23 or 25 on clock-change days), the hours priced and the hours missing;
+    only days with a missing hour are returned."""
+    local = prices.select("series_id", F.to_date(wall_time("hour_start", zone)).alias("day"))
+    priced = local.groupBy("series_id", "day").agg(F.count(F.lit(1)).alias("priced_hours"))
+    span = local.groupBy("series_id").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    days = span.select("series_id", F.explode(F.sequence("_first", "_last")).alias("day"))
+
+    def utc_midnight(day):
+        return F.convert_timezone(F.lit(zone), F.lit("UTC"), day.cast("timestamp_ntz"))
+
+    expected = F.timestamp_diff("HOUR", utc_midnight(F.col("day")), utc_midnight(F.date_add("day", 1)))
+    out = days.join(priced, ["series_id", "day"], "left").select(
+        "series_id", "day", expected.cast("int").alias("expected_hours"),
+        F.coalesce(F.col("priced_hours"), F.lit(0)).cast("int").alias("priced_hours"))
+    out = out.withColumn("missing_hours", F.col("expected_hours") - F.col("priced_hours"))
+    return out.where(F.col("missing_hours") > 0)
+
+
+def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps(valid_prices(spark, data_dir))
+
+
 # -- archive ----------------------------------------------------------------------------------
 def archive_lines(hourly_rows: DataFrame) -> DataFrame:
     return hourly_rows.select("series_id", "hour_start",

@@ -97,3 +97,14 @@ def test_imports_match_duckdb_first_rows(spark, sf001):
     got_orders = orders.orders_due(spark, sf001).agg(F.count("*"), F.sum("order_total")).first()
     assert (got_lines[0], got_lines[1]) == (lines[0], lines[1])
     assert (got_orders[0], got_orders[1]) == (lines[2], lines[3])
+
+
+def test_stock_below_minimum(spark):
+    ledger = spark.createDataFrame([(1, 700, Decimal("5"), Decimal("4"), D(2025, 6, 1)),
+                                    (2, 800, Decimal("5"), None, D(2025, 6, 1))], LEDGER)
+    positions = spark.createDataFrame(
+        [(700, D(2025, 6, 2), Decimal("-1"), Decimal("4.5")), (700, D(2025, 6, 3), Decimal("-1"), Decimal("3.5")),
+         (800, D(2025, 6, 3), Decimal("-9"), Decimal("-4"))],
+        "material_id bigint, day date, net decimal(38,4), stock decimal(38,4)")
+    rows = orders.below_minimum(positions, ledger).collect()
+    assert [(r.material_id, r.day, r.shortfall) for r in rows] == [(700, D(2025, 6, 3), Decimal("0.5000"))]

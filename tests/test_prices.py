@@ -166,3 +166,14 @@ def test_energy_ingest_second_run_changes_nothing(spark, sf0001, scratch):
     assert spark.read.text(store.path("price_archive")).count() == archived
     keys = {r.time_key for r in first}
     assert keys <= {r.time_key for r in store.read_batches("time_dim").collect()}
+
+
+def test_gaps_count_clock_change_days(spark):
+    # 2024-10-27 has 25 Vienna hours; price every hour but two of them
+    start = at(2024, 10, 26, 22)
+    rows = [("s", start + dt.timedelta(hours=h), 1.0) for h in range(25) if h not in (3, 4)]
+    rows.append(("s", at(2024, 10, 28, 5), 1.0))
+    df = spark.createDataFrame(rows, "series_id string, hour_start timestamp, price double")
+    got = {r.day: (r.expected_hours, r.priced_hours, r.missing_hours) for r in prices.gaps(df).collect()}
+    assert got[dt.date(2024, 10, 27)] == (25, 23, 2)
+    assert got[dt.date(2024, 10, 28)] == (24, 1, 23)
