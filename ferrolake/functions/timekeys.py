@@ -64,6 +64,13 @@ def parse_wall(text: str | Column, pattern: str) -> Column:
     return F.convert_timezone(None, F.lit(UTC), instant)
 
 
+def day_hour_keys(day: str | Column) -> Column:
+    """The 24 hour keys ``yyyy-MM-dd:HH-00`` of a calendar day, hour 0 first."""
+    prefix = F.date_format(_col(day), "yyyy-MM-dd:")
+    return F.transform(F.sequence(F.lit(0), F.lit(23)),
+                       lambda h: F.concat(prefix, F.lpad(h.cast("string"), 2, "0"), F.lit("-00")))
+
+
 def key_to_wall(key: str | Column) -> Column:
     """Parse a time key back into its wall-clock ``timestamp_ntz``."""
     return parse_wall(key, "yyyy-MM-dd:HH-mm")

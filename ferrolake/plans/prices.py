@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import german_month, german_weekday, weekday_num
-from ..functions.timekeys import VIENNA, local_hour_key, wall_time
+from ..functions.timekeys import UTC, VIENNA, local_hour_key, wall_time
 from ..operators.columns import materialize
 from ..operators.upsert import last_per_key, upsert
 from ..sources import archive
@@ -46,6 +46,18 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly(read_table(spark, data_dir, "price_payloads"))
 
 
+def time_slice(series: DataFrame, day, before: bool = False, zone: str = VIENNA,
+               ts: str = "hour_start") -> DataFrame:
+    """Rows of one local calendar day, or (``before``) all rows strictly before it.
+
+    Written as a half-open range on the instant column, so the filter reaches the scan.
+    """
+    start = F.convert_timezone(F.lit(zone), F.lit(UTC), F.lit(day).cast("date").cast("timestamp_ntz"))
+    end = F.convert_timezone(F.lit(zone), F.lit(UTC), F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz"))
+    instant = F.convert_timezone(None, F.lit(UTC), F.col(ts))
+    return series.where(instant < start) if before else series.where((instant >= start) & (instant < end))
+
+
 def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-null hourly prices: series_id, hour_start, price."""
     return hourly_prices(spark, data_dir).where(F.col("price").isNotNull()).select(

@@ -81,6 +81,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, stored_order: bool
     return df
 
 
+def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a comma-separated export with a header (ISO dates) under ``name``'s schema.
+
+    Columns are matched by position, as exports name them in their own language; a
+    value that does not fit its type becomes NULL instead of failing the load.
+    """
+    return (spark.read.schema(schema_of(name)).option("header", True).option("mode", "PERMISSIVE")
+            .option("dateFormat", "yyyy-MM-dd").csv(path))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 

@@ -108,3 +108,15 @@ def test_stock_below_minimum(spark):
         "material_id bigint, day date, net decimal(38,4), stock decimal(38,4)")
     rows = orders.below_minimum(positions, ledger).collect()
     assert [(r.material_id, r.day, r.shortfall) for r in rows] == [(700, D(2025, 6, 3), Decimal("0.5000"))]
+
+
+def test_csv_export_reader(spark, scratch):
+    # made up for the test: an order export as a comma file with its own header names
+    path = f"{scratch}/orders.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("AuftragsID,KundenID,Bestelldatum,Auftragsvolumen,Lieferdatum\r\n")
+        fh.write("1,10,2025-01-02,1000000.00,2025-02-01\r\n2,11,2025-01-03,kaputt,\r\n")
+    from ferrolake.sources.tables import read_export_csv
+    rows = read_export_csv(spark, path, "sales_orders").orderBy("order_id").collect()
+    assert [(r.order_id, r.order_total, r.delivery_date) for r in rows] == [
+        (1, Decimal("1000000.00"), D(2025, 2, 1)), (2, None, None)]

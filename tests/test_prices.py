@@ -177,3 +177,11 @@ def test_gaps_count_clock_change_days(spark):
     got = {r.day: (r.expected_hours, r.priced_hours, r.missing_hours) for r in prices.gaps(df).collect()}
     assert got[dt.date(2024, 10, 27)] == (25, 23, 2)
     assert got[dt.date(2024, 10, 28)] == (24, 1, 23)
+
+
+def test_time_slice_of_a_vienna_day(spark):
+    df = spark.createDataFrame([("s", at(2025, 3, 4, 22, 59), 1.0), ("s", at(2025, 3, 4, 23), 2.0),
+                                ("s", at(2025, 3, 5, 22, 59), 3.0), ("s", at(2025, 3, 5, 23), 4.0)],
+                               "series_id string, hour_start timestamp, price double")
+    assert [r.price for r in prices.time_slice(df, "2025-03-05").collect()] == [2.0, 3.0]
+    assert [r.price for r in prices.time_slice(df, "2025-03-05", before=True).collect()] == [1.0]
