@@ -142,3 +142,22 @@ def merge_ordered(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     out += [F.when(b_first, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in first_cols]
     out += [F.when(b_last, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in last_cols]
     return joined.select(*out)
+
+
+def upsert_partitions(store, name: str, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
+                      order_by: Sequence[str | Column], columns: Sequence[str], partition: Column) -> DataFrame:
+    """Upsert ``batch`` into the partitioned table ``name`` of ``store``, rewriting only
+    the partitions the batch touches; returns the whole table afterwards.
+
+    ``partition`` is an expression over the table's columns that every key maps to
+    a single value of (for example the day of a time key).  The touched values are
+    the distinct partition values of the batch, a short list (days of a load), which
+    is all that reaches the driver.
+    """
+    touched = [r[0] for r in batch.select(partition.cast("string").alias("_p")).distinct().collect()]
+    if touched:
+        current = store.read_partitions(name, touched)
+        merged = upsert(current, batch, keys, update_cols, order_by, columns)
+        store.write_partitions(name, merged, partition)
+    table = store.read_partitions(name)
+    return table if table is not None else batch.sparkSession.createDataFrame([], batch.select(*columns).schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import german_month, german_weekday, weekday_num
 from ..functions.timekeys import UTC, VIENNA, local_hour_key, wall_time
 from ..operators.columns import materialize
-from ..operators.upsert import last_per_key, upsert
+from ..operators.upsert import last_per_key, upsert_partitions
 from ..sources import archive
 from ..sources.payloads import payload_hours, price_ticks as unnest_ticks
 from ..sources.tables import read_table
@@ -335,9 +335,8 @@ def run_energy_price_ingest(spark: SparkSession, data_dir: str, store: TableStor
     hour winning on the repeated autumn label), new time rows, and the archive."""
     payloads = read_table(spark, data_dir, "price_payloads")
     rows = hourly(payloads).checkpoint(eager=True)
-    fact = upsert(store.read("fact_energy_price"), rows, ["series_id", "time_key"], ["price"],
-                  ["hour_start"], FACT_COLUMNS)
-    fact = store.replace("fact_energy_price", fact)
+    fact = upsert_partitions(store, "fact_energy_price", rows, ["series_id", "time_key"], ["price"],
+                             ["hour_start"], FACT_COLUMNS, F.substring("time_key", 1, 7))
     add_time_keys(store, fact.select("time_key"))
     append_archive(spark, payloads, store.path("price_archive"))
     return fact

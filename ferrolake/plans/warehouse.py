@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import time_attributes, time_key
-from ..operators.upsert import last_per_key, upsert
+from ..operators.upsert import last_per_key, upsert, upsert_partitions
 from ..sources.tables import FILE_COL, ROW_COL, read_table, stored_order_key
 from ..store import TableStore
 from . import orders as order_plans
@@ -124,10 +124,12 @@ def production_batch(runs: DataFrame) -> DataFrame:
         *PRODUCTION_MEASURES, "run_id")
 
 
+PRODUCTION_KEYS = ["product_id", "machine_id", "time_key"]
+
+
 def load_production(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert in run id order: the highest run id of a key sets all four measures."""
-    return upsert(target, batch, ["product_id", "machine_id", "time_key"], PRODUCTION_MEASURES,
-                  ["run_id"], PRODUCTION_COLUMNS)
+    return upsert(target, batch, PRODUCTION_KEYS, PRODUCTION_MEASURES, ["run_id"], PRODUCTION_COLUMNS)
 
 
 def fact_production(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +148,13 @@ def sales_batch(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.select("line_id", "order_id", "product_id", "quantity", "line_total").join(o, "order_id")
 
 
+SALES_KEYS = ["order_id", "product_id"]
+SALES_UPDATES = ["order_day", "delivery_day", "quantity", "line_total", "order_total"]
+
+
 def load_sales(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert in line id order keyed (order, product); the customer is set once."""
-    update = ["order_day", "delivery_day", "quantity", "line_total", "order_total"]
-    return upsert(target, batch, ["order_id", "product_id"], update, ["line_id"], SALES_COLUMNS)
+    return upsert(target, batch, SALES_KEYS, SALES_UPDATES, ["line_id"], SALES_COLUMNS)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -187,9 +192,12 @@ def inventory_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     return snapshot(read_table(spark, data_dir, "stock_ledger"), as_of)
 
 
+SNAPSHOT_KEYS = ["time_key", "material_id"]
+SNAPSHOT_MEASURES = ["quantity", "min_quantity"]
+
+
 def load_snapshot(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return upsert(target, batch, ["time_key", "material_id"], ["quantity", "min_quantity"],
-                  [F.lit(0)], SNAPSHOT_COLUMNS)
+    return upsert(target, batch, SNAPSHOT_KEYS, SNAPSHOT_MEASURES, [F.lit(0)], SNAPSHOT_COLUMNS)
 
 
 # -- time dimension ---------------------------------------------------------------------------
@@ -243,6 +251,21 @@ def reload_bom_bridge(spark: SparkSession, data_dir: str, store: TableStore) ->
 
 
 # -- the daily fact job -----------------------------------------------------------------------
+# Facts are stored by partition (day or month of their time key); a load rewrites only
+# the partitions its batch touches.
+FACT_PARTITIONS = {
+    # table: (key column, characters of it naming the partition: 10 = day, 7 = month)
+    "fact_production": ("time_key", 10),
+    "fact_sales": ("order_day", 7),
+    "fact_stock": ("time_key", 10),
+}
+
+
+def fact_partition(table: str):
+    column, length = FACT_PARTITIONS[table]
+    return F.substring(column, 1, length)
+
+
 def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
     """Production, then sales, then the stock snapshot, each extending the time dimension.
 
@@ -252,14 +275,16 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
 
     def production():
         batch = production_batch(read_table(spark, data_dir, "production_runs"))
-        fact = store.replace("fact_production", load_production(store.read("fact_production"), batch))
+        fact = upsert_partitions(store, "fact_production", batch, PRODUCTION_KEYS, PRODUCTION_MEASURES,
+                                 ["run_id"], PRODUCTION_COLUMNS, fact_partition("fact_production"))
         add_time_keys(store, fact.select("time_key"))
 
     def sales():
         orders = order_plans.orders_due(spark, data_dir, as_of)
         lines = order_plans.importable_lines(
             read_table(spark, data_dir, "order_lines", stored_order=True), orders)
-        fact = store.replace("fact_sales", load_sales(store.read("fact_sales"), sales_batch(lines, orders)))
+        fact = upsert_partitions(store, "fact_sales", sales_batch(lines, orders), SALES_KEYS, SALES_UPDATES,
+                                 ["line_id"], SALES_COLUMNS, fact_partition("fact_sales"))
         add_time_keys(store, sales_keys(fact))
 
     def stock():
@@ -267,7 +292,8 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
         if batch.isEmpty():
             log.warning("no stock row on or before %s; snapshot not written", as_of)
             return
-        fact = store.replace("fact_stock", load_snapshot(store.read("fact_stock"), batch))
+        fact = upsert_partitions(store, "fact_stock", batch, SNAPSHOT_KEYS, SNAPSHOT_MEASURES, [F.lit(0)],
+                                 SNAPSHOT_COLUMNS, fact_partition("fact_stock"))
         add_time_keys(store, fact.select("time_key"))
 
     for name, step in (("fact_production", production), ("fact_sales", sales), ("fact_stock", stock)):
@@ -278,7 +304,7 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
 
     counts = []
     for name in ("fact_production", "fact_sales", "fact_stock"):
-        current = store.read(name)
+        current = store.read_partitions(name)
         if current is not None:
             counts.append((name, current.count()))
     time_dim = store.read_batches("time_dim")

@@ -5,16 +5,23 @@ it is reading.  Each table here is a folder of numbered versions; a version coun
 only once Spark has committed it (its ``_SUCCESS`` marker exists).  Replacing a table
 writes the next version beside the current one, so readers see the old or the new
 table, never a mix.  Append-only tables are folders of committed batches instead.
+
+Large facts are *partitioned*: each write is a committed batch folder holding only
+the partitions (for example days) it rewrites, and a partition's current rows are
+those of the latest committed batch that holds it.  An upsert therefore rewrites
+the partitions its batch touches, never the whole table.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _VERSION = "v="
 _BATCH = "batch="
+_PART_BATCH = "b="
+PART_COL = "_part"
 
 
 class TableStore:
@@ -99,3 +106,42 @@ class TableStore:
         target = f"{self.path(name)}/{_BATCH}{batch_id:09d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
+
+    # -- partitioned tables --------------------------------------------------------------
+    def _partition_winners(self, name: str) -> dict[str, str]:
+        """Partition value -> folder of its latest committed batch."""
+        winners: dict[str, str] = {}
+        for _, folder in self._committed(self.path(name), _PART_BATCH):
+            for status in self._fs.listStatus(self._Path(folder)):
+                part = status.getPath().getName()
+                if status.isDirectory() and part.startswith(PART_COL + "="):
+                    winners[part[len(PART_COL) + 1:]] = f"{folder}/{part}"
+        return winners
+
+    def read_partitions(self, name: str, values: list[str] | None = None) -> DataFrame | None:
+        """Current rows of a partitioned table, or of the listed partition values only.
+
+        Partition values are compared as Spark writes them into folder names."""
+        winners = self._partition_winners(name)
+        if values is not None:
+            wanted = {self._folder_value(v) for v in values}
+            winners = {v: p for v, p in winners.items() if v in wanted}
+        if not winners:
+            return None
+        return self.spark.read.parquet(*winners.values())
+
+    def write_partitions(self, name: str, df: DataFrame, partition: Column) -> None:
+        """Commit the rows of ``df`` as the new content of the partitions they fall in."""
+        committed = self._committed(self.path(name), _PART_BATCH)
+        batch_id = (committed[-1][0] + 1) if committed else 0
+        target = f"{self.path(name)}/{_PART_BATCH}{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn(PART_COL, partition.cast("string")).write.partitionBy(PART_COL).parquet(target)
+
+    def partition_values(self, name: str) -> list[str]:
+        return sorted(self._partition_winners(name))
+
+    def _folder_value(self, value) -> str:
+        if value is None:
+            return "__HIVE_DEFAULT_PARTITION__"
+        escape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return escape.escapePathName(str(value))
