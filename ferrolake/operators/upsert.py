@@ -16,7 +16,7 @@ table, one join on the key.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,20 +144,26 @@ def merge_ordered(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return joined.select(*out)
 
 
-def upsert_partitions(store, name: str, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
-                      order_by: Sequence[str | Column], columns: Sequence[str], partition: Column) -> DataFrame:
-    """Upsert ``batch`` into the partitioned table ``name`` of ``store``, rewriting only
+def merge_partitions(store, name: str, batch: DataFrame, partition: Column,
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
+    """Merge ``batch`` into the partitioned table ``name`` of ``store``, rewriting only
     the partitions the batch touches; returns the whole table afterwards.
 
-    ``partition`` is an expression over the table's columns that every key maps to
-    a single value of (for example the day of a time key).  The touched values are
-    the distinct partition values of the batch, a short list (days of a load), which
-    is all that reaches the driver.
+    ``partition`` is an expression over the table's columns that every key maps to a
+    single value of (for example the day of a time key), and ``merge(current, batch)``
+    gives the new rows of the touched partitions.  The touched values are the distinct
+    partition values of the batch, a short list (the days of a load), which is all that
+    reaches the driver.
     """
     touched = [r[0] for r in batch.select(partition.cast("string").alias("_p")).distinct().collect()]
     if touched:
-        current = store.read_partitions(name, touched)
-        merged = upsert(current, batch, keys, update_cols, order_by, columns)
-        store.write_partitions(name, merged, partition)
-    table = store.read_partitions(name)
+        store.write_partitions(name, merge(store.read_partitions(name, touched), batch), partition)
+    return store.read_partitions(name)
+
+
+def upsert_partitions(store, name: str, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
+                      order_by: Sequence[str | Column], columns: Sequence[str], partition: Column) -> DataFrame:
+    """``upsert`` into a partitioned table, rewriting only the touched partitions."""
+    table = merge_partitions(store, name, batch, partition,
+                             lambda current, rows: upsert(current, rows, keys, update_cols, order_by, columns))
     return table if table is not None else batch.sparkSession.createDataFrame([], batch.select(*columns).schema)

@@ -1,11 +1,13 @@
 """Structured Streaming versions of the recurring loads.
 
 Each stream reads landed Parquet files as they arrive, and ``foreachBatch`` merges a
-micro-batch into a versioned table of a ``TableStore`` whose version number is the
-micro-batch id + 1.  A replayed micro-batch finds its version committed and writes
-nothing; a restart resumes from the checkpoint.  Merges keep the ordering columns of
-the rows that set each value, so the final tables equal the batch jobs whatever the
-split into micro-batches.  No watermark drops late rows: lateness is bounded only by
+micro-batch into a table of a ``TableStore``: small sinks as versions numbered by the
+micro-batch id + 1 (a replayed micro-batch finds its version committed and writes
+nothing), the hourly price and production sinks by month or day partition, of which
+a micro-batch rewrites only those it touches.  A restart resumes from the checkpoint.
+Merges keep the ordering columns of the rows that set each value, so the final
+tables equal the batch jobs whatever the split into micro-batches, and merging a
+replayed micro-batch again changes nothing.  No watermark drops late rows: lateness is bounded only by
 the table history, which the tables themselves hold.
 """
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import VIENNA, local_hour_key
-from ..operators.upsert import FIRST_ORDER, LAST_ORDER, first_per_key, merge_ordered
+from ..operators.upsert import FIRST_ORDER, LAST_ORDER, first_per_key, merge_ordered, merge_partitions
 from ..plans import news as news_plans
 from ..plans import orders as order_plans
 from ..plans import prices as price_plans
@@ -63,16 +65,19 @@ HOURLY_TABLE = "stream_hourly_prices"
 
 
 def hourly_prices_handler(store: TableStore):
+    """Merge each micro-batch's hourly means into the month partitions it touches."""
+    month = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("hour_start")), "yyyy-MM")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = payload_hours(batch, empty_hours=False).select(
             "series_id", "hour_start", "price", "fetched_at", "payload_id")
-        _merge_into(store, HOURLY_TABLE, lambda t: merge_ordered(
-            t, rows, ["series_id", "hour_start"], [], ["price"], ["fetched_at", "payload_id"]), batch_id)
+        merge_partitions(store, HOURLY_TABLE, rows, month, lambda t, b: merge_ordered(
+            t, b, ["series_id", "hour_start"], [], ["price"], ["fetched_at", "payload_id"]))
     return handle
 
 
 def hourly_prices_table(store: TableStore) -> DataFrame:
-    t = store.read(HOURLY_TABLE)
+    t = store.read_partitions(HOURLY_TABLE)
     if t is None:
         return store.spark.createDataFrame([], "series_id string, hour_start timestamp, time_key string, price double")
     return t.select("series_id", "hour_start", local_hour_key("hour_start", VIENNA).alias("time_key"), "price")
@@ -160,12 +165,12 @@ def stream_production_upsert(spark: SparkSession, source_dir: str, root: str, fi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = production_batch(batch)
-        _merge_into(store, PRODUCTION_TABLE, lambda t: merge_ordered(
-            t, rows, ["product_id", "machine_id", "time_key"], [], PRODUCTION_MEASURES, ["run_id"]), batch_id)
+        merge_partitions(store, PRODUCTION_TABLE, rows, F.substring("time_key", 1, 10), lambda t, b: merge_ordered(
+            t, b, ["product_id", "machine_id", "time_key"], [], PRODUCTION_MEASURES, ["run_id"]))
 
     run_until_done(read_stream(spark, source_dir, "production_runs", file_glob, files_per_batch),
                    handle, f"{root}/checkpoints/production")
-    t = store.read(PRODUCTION_TABLE)
+    t = store.read_partitions(PRODUCTION_TABLE)
     if t is None:
         return spark.createDataFrame([], "product_id bigint, machine_id bigint, time_key string, utilization int, "
                                          "output double, scrap double, energy_kwh double")
