@@ -28,11 +28,20 @@ def _order_struct(order_by: Sequence[str | Column]) -> Column:
 
 
 def first_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                  columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the first in ``order_by`` order, with ``columns`` (default: all)."""
+                  columns: Sequence[str] | None = None, unique_order: bool = False) -> DataFrame:
+    """One row per key: the first in ``order_by`` order, with ``columns`` (default: all).
+
+    With ``unique_order`` (no two rows share an order value) each column is picked by
+    its own ``min_by``; all picks then come from the same row, and with fixed-width
+    columns and order the aggregation stays hash-based.
+    """
     columns = [c for c in (columns or batch.columns) if c not in keys]
     if not columns:
         return batch.select(*keys).distinct()
+    if unique_order:
+        order = order_by[0] if len(order_by) == 1 else _order_struct(order_by)
+        order = F.col(order) if isinstance(order, str) else order
+        return batch.groupBy(*keys).agg(*[F.min_by(c, order).alias(c) for c in columns])
     picked = F.min_by(F.struct(*columns), _order_struct(order_by)).alias("_row")
     return batch.groupBy(*keys).agg(picked).select(*keys, "_row.*")
 
@@ -94,11 +103,12 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
 
 
 def insert_new(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-               order_by: Sequence[str | Column], columns: Sequence[str] | None = None) -> DataFrame:
+               order_by: Sequence[str | Column], columns: Sequence[str] | None = None,
+               unique_order: bool = False) -> DataFrame:
     """The rows an insert-that-skips-known-keys adds to ``target``: first per new key."""
     if columns is None:
         columns = target.columns if target is not None else batch.columns
-    firsts = first_per_key(batch, keys, order_by, columns).select(*columns)
+    firsts = first_per_key(batch, keys, order_by, columns, unique_order).select(*columns)
     if target is None:
         return firsts
     return firsts.join(target.select(*keys), on=list(keys), how="left_anti")

@@ -38,13 +38,13 @@ def due_orders(orders_export: DataFrame, as_of: dt.date, store: DataFrame | None
     ``orders_export`` must carry the stored-order columns of ``read_table``.
     """
     due = orders_export.where(F.col("order_date") <= F.lit(as_of))
-    return insert_new(store, due, ["order_id"], [stored_order_key()], ORDER_COLUMNS)
+    return insert_new(store, due, ["order_id"], [stored_order_key()], ORDER_COLUMNS, unique_order=True)
 
 
 def importable_lines(lines_export: DataFrame, orders: DataFrame, store: DataFrame | None = None) -> DataFrame:
     """Lines whose order is imported and whose id is new to ``store``: first row per id."""
     known = lines_export.join(orders.select("order_id"), "order_id", "left_semi")
-    return insert_new(store, known, ["line_id"], [stored_order_key()], LINE_COLUMNS)
+    return insert_new(store, known, ["line_id"], [stored_order_key()], LINE_COLUMNS, unique_order=True)
 
 
 def orders_due(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timekeys import time_attributes, time_key
 from ..operators.upsert import last_per_key, upsert, upsert_partitions
-from ..sources.tables import FILE_COL, ROW_COL, read_table, stored_order_key
+from ..sources.tables import ORDER_COL, read_table, stored_order_key
 from ..store import TableStore
 from . import orders as order_plans
 
@@ -62,13 +62,13 @@ def load_dimension(target: DataFrame | None, rows: DataFrame, key: str) -> DataF
     ``rows`` carries the stored-order columns; for a repeated key the last row in
     stored order wins.
     """
-    cols = [c for c in rows.columns if c not in (key, FILE_COL, ROW_COL)]
+    cols = [c for c in rows.columns if c not in (key, ORDER_COL)]
     return upsert(target, rows, [key], cols, [stored_order_key()], [key, *cols])
 
 
 def dimension_batch(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     source, build, _ = DIMENSIONS[name]
-    return build(read_table(spark, data_dir, source, stored_order=True), FILE_COL, ROW_COL)
+    return build(read_table(spark, data_dir, source, stored_order=True), ORDER_COL)
 
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -251,13 +251,13 @@ def reload_bom_bridge(spark: SparkSession, data_dir: str, store: TableStore) ->
 
 
 # -- the daily fact job -----------------------------------------------------------------------
-# Facts are stored by partition (day or month of their time key); a load rewrites only
-# the partitions its batch touches.
+# Facts are stored by the month of their time key; a load rewrites only the months its
+# batch touches.
 FACT_PARTITIONS = {
-    # table: (key column, characters of it naming the partition: 10 = day, 7 = month)
-    "fact_production": ("time_key", 10),
+    # table: (key column, characters of it naming the partition: 7 = month)
+    "fact_production": ("time_key", 7),
     "fact_sales": ("order_day", 7),
-    "fact_stock": ("time_key", 10),
+    "fact_stock": ("time_key", 7),
 }
 
 
@@ -267,34 +267,41 @@ def fact_partition(table: str):
 
 
 def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
-    """Production, then sales, then the stock snapshot, each extending the time dimension.
+    """Production, then sales, then the stock snapshot, each adding the time keys of its
+    batch to the time dimension.
 
     A failing fact is logged and the later ones still run.  Returns (table_name,
     row_count) of every table that holds rows afterwards.
     """
 
+    # Each batch feeds the partition list, the merge and the time keys, so it is kept
+    # in memory (recomputed from its lineage if an executor is lost) until its step ends.
     def production():
-        batch = production_batch(read_table(spark, data_dir, "production_runs"))
-        fact = upsert_partitions(store, "fact_production", batch, PRODUCTION_KEYS, PRODUCTION_MEASURES,
-                                 ["run_id"], PRODUCTION_COLUMNS, fact_partition("fact_production"))
-        add_time_keys(store, fact.select("time_key"))
+        batch = production_batch(read_table(spark, data_dir, "production_runs")).persist()
+        upsert_partitions(store, "fact_production", batch, PRODUCTION_KEYS, PRODUCTION_MEASURES,
+                          ["run_id"], PRODUCTION_COLUMNS, fact_partition("fact_production"))
+        add_time_keys(store, batch.select("time_key"))
+        batch.unpersist()
 
     def sales():
         orders = order_plans.orders_due(spark, data_dir, as_of)
         lines = order_plans.importable_lines(
             read_table(spark, data_dir, "order_lines", stored_order=True), orders)
-        fact = upsert_partitions(store, "fact_sales", sales_batch(lines, orders), SALES_KEYS, SALES_UPDATES,
-                                 ["line_id"], SALES_COLUMNS, fact_partition("fact_sales"))
-        add_time_keys(store, sales_keys(fact))
+        batch = sales_batch(lines, orders).persist()
+        upsert_partitions(store, "fact_sales", batch, SALES_KEYS, SALES_UPDATES, ["line_id"], SALES_COLUMNS,
+                          fact_partition("fact_sales"))
+        add_time_keys(store, sales_keys(batch))
+        batch.unpersist()
 
     def stock():
-        batch = snapshot(read_table(spark, data_dir, "stock_ledger"), as_of)
+        batch = snapshot(read_table(spark, data_dir, "stock_ledger"), as_of).persist()
         if batch.isEmpty():
             log.warning("no stock row on or before %s; snapshot not written", as_of)
             return
-        fact = upsert_partitions(store, "fact_stock", batch, SNAPSHOT_KEYS, SNAPSHOT_MEASURES, [F.lit(0)],
-                                 SNAPSHOT_COLUMNS, fact_partition("fact_stock"))
-        add_time_keys(store, fact.select("time_key"))
+        upsert_partitions(store, "fact_stock", batch, SNAPSHOT_KEYS, SNAPSHOT_MEASURES, [F.lit(0)],
+                          SNAPSHOT_COLUMNS, fact_partition("fact_stock"))
+        add_time_keys(store, batch.select("time_key"))
+        batch.unpersist()
 
     for name, step in (("fact_production", production), ("fact_sales", sales), ("fact_stock", stock)):
         try:

@@ -6,7 +6,7 @@ same way on any data and Parquet can prune columns and push filters to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,9 +48,11 @@ SCHEMAS: dict[str, str] = {
 GROWING = {"customers", "machines", "sales_orders", "order_lines", "stock_ledger", "production_runs",
            "price_payloads", "web_documents"}
 
-# Columns that give the stored order of a row: its file, then its position in the file.
-FILE_COL = "_src_file"
-ROW_COL = "_src_row"
+# Column holding the stored order of a row: its file, then its position in the file.
+ORDER_COL = "_src_order"
+# Files are numbered in the high bits of the order and rows in the low 40 bits.
+ROW_BITS = 40
+MAX_RANKED_FILES = 10_000
 
 
 def schema_of(name: str) -> T.StructType:
@@ -64,18 +66,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, stored_order: bool = False) -> DataFrame:
     """Read one operational table from ``data_dir`` with its declared schema.
 
-    With ``stored_order`` the file path and row position of every row are added as
-    ``_src_file`` and ``_src_row``, so "first row in stored order" is well defined
+    With ``stored_order`` the column ``_src_order`` gives every row's place in stored
+    order (file, then row position), so "first row in stored order" is well defined
     however Spark splits the files.  A growing table that yields fewer scan partitions
     than the cluster has cores is spread first (see ``spread``).
     """
     df = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
     if stored_order:
-        df = df.select(
-            "*",
-            F.col("_metadata.file_path").alias(FILE_COL),
-            F.col("_metadata.row_index").alias(ROW_COL),
-        )
+        df = df.select("*", stored_order_value(df).alias(ORDER_COL))
     if name in GROWING:
         df = spread(df)
     return df
@@ -105,9 +103,32 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def stored_order_key() -> "F.Column":
+def stored_order_value(df: DataFrame) -> Column:
+    """The stored order of each row of a file scan: file rank, then row position.
+
+    Files are ranked by path from the scan's own file listing, which is metadata
+    bounded by the file count, so the order is one ``bigint`` and the aggregations
+    that pick a first row stay hash-based.  A scan of very many files, or of files
+    whose names repeat, falls back to ordering by (path, row).
+    """
+    files = sorted(df.inputFiles())
+    names = [f.rstrip("/").rsplit("/", 1)[-1] for f in files]
+    row = F.col("_metadata.row_index")
+    if not files or len(files) > MAX_RANKED_FILES or len(set(names)) != len(names):
+        return stored_order_by_path()
+    ranks = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
+    rank = F.coalesce(F.element_at(ranks, F.col("_metadata.file_name")), F.lit(len(names)))
+    return F.shiftleft(rank.cast("bigint"), ROW_BITS) + row
+
+
+def stored_order_by_path() -> Column:
+    """Stored order as (file path, row position), for any file source."""
+    return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+
+
+def stored_order_key() -> Column:
     """Sort key of the stored order, usable in ``min_by`` / ``max_by``."""
-    return F.struct(F.col(FILE_COL), F.col(ROW_COL))
+    return F.col(ORDER_COL)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

@@ -135,7 +135,10 @@ class TableStore:
         committed = self._committed(self.path(name), _PART_BATCH)
         batch_id = (committed[-1][0] + 1) if committed else 0
         target = f"{self.path(name)}/{_PART_BATCH}{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn(PART_COL, partition.cast("string")).write.partitionBy(PART_COL).parquet(target)
+        # Rebalancing by partition value gives few files per partition; adaptive execution
+        # splits a partition too large for one task and merges small ones.
+        out = df.withColumn(PART_COL, partition.cast("string")).hint("rebalance", PART_COL)
+        out.write.partitionBy(PART_COL).parquet(target)
 
     def partition_values(self, name: str) -> list[str]:
         return sorted(self._partition_winners(name))

@@ -3,7 +3,7 @@
 Each stream reads landed Parquet files as they arrive, and ``foreachBatch`` merges a
 micro-batch into a table of a ``TableStore``: small sinks as versions numbered by the
 micro-batch id + 1 (a replayed micro-batch finds its version committed and writes
-nothing), the hourly price and production sinks by month or day partition, of which
+nothing), the hourly price and production sinks by month, of which
 a micro-batch rewrites only those it touches.  A restart resumes from the checkpoint.
 Merges keep the ordering columns of the rows that set each value, so the final
 tables equal the batch jobs whatever the split into micro-batches, and merging a
@@ -27,7 +27,7 @@ from ..plans import quotes as quote_plans
 from ..plans.warehouse import PRODUCTION_MEASURES, production_batch
 from ..sources.documents import embedded_quotes
 from ..sources.payloads import payload_hours
-from ..sources.tables import FILE_COL, ROW_COL, schema_of, stored_order_key
+from ..sources.tables import ORDER_COL, schema_of, stored_order_by_path, stored_order_key
 from ..store import TableStore
 
 
@@ -43,8 +43,7 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     df = reader.parquet(source_dir)
     if stored_order:
-        df = df.select("*", F.col("_metadata.file_path").alias(FILE_COL),
-                       F.col("_metadata.row_index").alias(ROW_COL))
+        df = df.select("*", stored_order_by_path().alias(ORDER_COL))
     return df
 
 
@@ -165,7 +164,7 @@ def stream_production_upsert(spark: SparkSession, source_dir: str, root: str, fi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = production_batch(batch)
-        merge_partitions(store, PRODUCTION_TABLE, rows, F.substring("time_key", 1, 10), lambda t, b: merge_ordered(
+        merge_partitions(store, PRODUCTION_TABLE, rows, F.substring("time_key", 1, 7), lambda t, b: merge_ordered(
             t, b, ["product_id", "machine_id", "time_key"], [], PRODUCTION_MEASURES, ["run_id"]))
 
     run_until_done(read_stream(spark, source_dir, "production_runs", file_glob, files_per_batch),

@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from ferrolake.plans import orders
-from ferrolake.sources.tables import FILE_COL, ROW_COL, table_path
+from ferrolake.sources.tables import ORDER_COL, table_path
 from ferrolake.store import TableStore
 
 D = dt.date
@@ -22,7 +22,7 @@ LEDGER = "ledger_id bigint, material_id bigint, quantity decimal(18,4), min_quan
 
 def with_position(spark, rows, schema):
     df = spark.createDataFrame(rows, schema)
-    return df.select("*", F.lit("f1").alias(FILE_COL), F.monotonically_increasing_id().alias(ROW_COL))
+    return df.select("*", F.monotonically_increasing_id().alias(ORDER_COL))
 
 
 def test_due_orders_keep_first_row_in_stored_order(spark):
