@@ -286,7 +286,7 @@ def order_intake(spark: SparkSession, data_dir: str, store_root: str, as_of: dt.
     return run_order_intake(spark, data_dir, TableStore(spark, store_root), as_of)
 
 
-# -- reference SQL (DuckDB, over the source tables by name), used as test oracles ---------------
+# -- the same results as SQL (DuckDB, over the source tables by name), used as test oracles -----
 LATEST_STOCK_SQL = """
 SELECT material_id, ledger_id, quantity, min_quantity, stock_date
 FROM stock_ledger

@@ -342,7 +342,7 @@ def run_energy_price_ingest(spark: SparkSession, data_dir: str, store: TableStor
     return fact
 
 
-# -- reference SQL (DuckDB, over the source tables by name), used as test oracles ---------------
+# -- the same results as SQL (DuckDB, over the source tables by name), used as test oracles -----
 _TICKS_CTE = """
 ticks AS (
   SELECT payload_id, series_id, fetched_at,

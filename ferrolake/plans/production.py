@@ -94,7 +94,7 @@ def production_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_shift(fact_production(spark, data_dir))
 
 
-# -- reference SQL (DuckDB, over the source tables by name), used as test oracles ---------------
+# -- the same results as SQL (DuckDB, over the source tables by name), used as test oracles -----
 SHIFT_CALENDAR_SQL = """
 SELECT run_id, machine_id, start_ts, CAST(floor(hour(start_ts) / 8) AS INTEGER) AS shift,
        hour(start_ts) >= 10 AND hour(start_ts) < 16 AS high_load

@@ -320,7 +320,7 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-# -- reference SQL (DuckDB, over the source tables by name), used as test oracles ---------------
+# -- the same results as SQL (DuckDB, over the source tables by name), used as test oracles -----
 DIM_CUSTOMER_SQL = "SELECT customer_id, company, street, postal_code, city, country FROM customers"
 DIM_MACHINE_SQL = ("SELECT machine_id, machine_type, 'Unbekannt' AS location, maintenance_status, "
                    "hourly_kwh AS energy_consumption FROM machines")
