@@ -35,7 +35,7 @@ PURCHASE_COLUMNS = ["line_id", "bom_id", "material_id", "supplier_id", "quantity
 def due_orders(orders_export: DataFrame, as_of: dt.date, store: DataFrame | None = None) -> DataFrame:
     """Orders with ``order_date <= as_of`` that are new to ``store``: first row per id.
 
-    ``orders_export`` must carry the stored-order columns of ``read_table``.
+    ``orders_export`` must carry the stored-order column of ``read_table``.
     """
     due = orders_export.where(F.col("order_date") <= F.lit(as_of))
     return insert_new(store, due, ["order_id"], [stored_order_key()], ORDER_COLUMNS, unique_order=True)
@@ -265,7 +265,7 @@ def run_order_intake(spark: SparkSession, data_dir: str, store: TableStore,
                                  orders, lines_store)
     new_lines = store.append("order_lines", new_lines)
     bom = read_table(spark, data_dir, "bom")
-    store.append("purchases", explode_purchases(new_lines, orders, bom))
+    store.append("purchases", explode_purchases(new_lines, orders, bom).select(*PURCHASE_COLUMNS))
 
     lines = store.read_batches("order_lines")
     purchases = store.read_batches("purchases")

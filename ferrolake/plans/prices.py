@@ -139,12 +139,21 @@ def price_archive_append(spark: SparkSession, data_dir: str, archive_path: str)
     return append_archive(spark, read_table(spark, data_dir, "price_payloads"), archive_path)
 
 
-def clean_price_series(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The archive read back as a clean wall-clock series (series_id, ts, price)."""
+def clean_price_series(spark: SparkSession, archive_path: str, strict: bool = False) -> DataFrame:
+    """The archive read back as a clean wall-clock series (series_id, ts, price).
+
+    Bad lines are dropped; with ``strict`` (for training inputs) any line other than a
+    header that does not give a timestamp and a price fails the read instead."""
     lines = archive.read_archive_lines(spark, archive_path)
     if lines is None:
         return spark.createDataFrame([], "series_id string, ts timestamp_ntz, price double")
-    return archive.parse_archive(lines)
+    clean = archive.parse_archive(lines)
+    if strict:
+        body = lines.where(~F.col("line").startswith("Datum;"))
+        bad = body.count() - clean.count()
+        if bad:
+            raise ValueError(f"{bad} archive lines in {archive_path} have no valid timestamp or price")
+    return clean
 
 
 # -- profile ----------------------------------------------------------------------------------

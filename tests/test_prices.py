@@ -185,3 +185,18 @@ def test_time_slice_of_a_vienna_day(spark):
                                "series_id string, hour_start timestamp, price double")
     assert [r.price for r in prices.time_slice(df, "2025-03-05").collect()] == [2.0, 3.0]
     assert [r.price for r in prices.time_slice(df, "2025-03-05", before=True).collect()] == [1.0]
+
+
+def test_strict_archive_read_fails_on_bad_lines(spark, scratch):
+    # made up for the test: an archive with one hour that has no price
+    folder = f"{scratch}/arch/series_id=s"
+    import os
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.txt", "w", encoding="utf-8") as fh:
+        fh.write(archive.HEADER + "\n05.03.2025;08:00;CET;09:00;CET;11,42\n05.03.2025;09:00;CET;10:00;CET;nan\n")
+    assert prices.clean_price_series(spark, f"{scratch}/arch").count() == 1
+    try:
+        prices.clean_price_series(spark, f"{scratch}/arch", strict=True)
+        raise AssertionError("a strict read must fail on a line without a price")
+    except ValueError:
+        pass
