@@ -352,14 +352,14 @@ def run_energy_price_ingest(spark: SparkSession, data_dir: str, store: TableStor
 
 
 # -- the same results as SQL (DuckDB, over the source tables by name), used as test oracles -----
-_TICKS_CTE = """
+PRICE_TICKS_CTE = """
 ticks AS (
   SELECT payload_id, series_id, fetched_at,
          TRY_CAST(e ->> 'date' AS TIMESTAMPTZ) AS tick_ts, TRY_CAST(e ->> 'value' AS DOUBLE) AS price
   FROM price_payloads, unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS u(e)
   WHERE json_valid(body) AND json_type(json_extract(body, '$.data')) = 'ARRAY'),
 valid_ticks AS (SELECT * FROM ticks WHERE tick_ts IS NOT NULL)"""
-_HOURLY_CTE = _TICKS_CTE + """,
+HOURLY_PRICES_CTE = PRICE_TICKS_CTE + """,
 hours AS (
   SELECT payload_id, series_id, fetched_at, to_timestamp(floor(epoch(tick_ts) / 3600) * 3600) AS hour_start, price
   FROM valid_ticks),
@@ -383,13 +383,13 @@ prices AS (
   SELECT series_id, hour_start, price, timezone('Europe/Vienna', hour_start) AS wall
   FROM hourly WHERE price IS NOT NULL)"""
 
-PRICE_TICKS_SQL = "WITH " + _TICKS_CTE + """
+PRICE_TICKS_SQL = "WITH " + PRICE_TICKS_CTE + """
 SELECT payload_id, series_id, fetched_at, tick_ts, price FROM valid_ticks"""
 
-HOURLY_PRICES_SQL = "WITH " + _HOURLY_CTE + """
+HOURLY_PRICES_SQL = "WITH " + HOURLY_PRICES_CTE + """
 SELECT series_id, hour_start, time_key, price, payload_id FROM hourly"""
 
-PRICE_ARCHIVE_LINES_SQL = "WITH " + _HOURLY_CTE + """
+PRICE_ARCHIVE_LINES_SQL = "WITH " + HOURLY_PRICES_CTE + """
 SELECT series_id, hour_start,
        strftime(timezone('Europe/Vienna', hour_start), '%d.%m.%Y;%H:%M') || ';CET;'
        || strftime(timezone('Europe/Vienna', hour_start) + INTERVAL 1 HOUR, '%H:%M') || ';CET;'
@@ -398,13 +398,13 @@ SELECT series_id, hour_start,
           END AS line
 FROM hourly"""
 
-PRICE_SUMMARY_SQL = "WITH " + _HOURLY_CTE + """
+PRICE_SUMMARY_SQL = "WITH " + HOURLY_PRICES_CTE + """
 SELECT series_id, count(price) AS n, avg(price) AS mean, stddev_samp(price) AS std, min(price) AS min,
        quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.5) AS median,
        quantile_cont(price, 0.75) AS q75, max(price) AS max
 FROM prices GROUP BY series_id"""
 
-PRICE_BOXPLOT_STATS_SQL = "WITH " + _HOURLY_CTE + """,
+PRICE_BOXPLOT_STATS_SQL = "WITH " + HOURLY_PRICES_CTE + """,
 q AS (
   SELECT series_id, count(*) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
          quantile_cont(price, 0.75) AS q3
@@ -419,32 +419,32 @@ SELECT w.series_id, n, q1, median, q3, lower_whisker, upper_whisker,
        median - 1.57 * (q3 - q1) / sqrt(n) AS notch_low, median + 1.57 * (q3 - q1) / sqrt(n) AS notch_high
 FROM w"""
 
-PRICE_BY_WEEKDAY_SQL = "WITH " + _HOURLY_CTE + """
+PRICE_BY_WEEKDAY_SQL = "WITH " + HOURLY_PRICES_CTE + """
 SELECT series_id, CAST(isodow(wall) - 1 AS INTEGER) AS weekday_num,
        ['Montag', 'Dienstag', 'Mittwoch', 'Donnerstag', 'Freitag', 'Samstag', 'Sonntag'][isodow(wall)] AS weekday_name,
        count(*) AS n, min(price) AS min, avg(price) AS mean, max(price) AS max
 FROM prices GROUP BY ALL"""
 
-PRICE_BY_MONTH_SQL = "WITH " + _HOURLY_CTE + """
+PRICE_BY_MONTH_SQL = "WITH " + HOURLY_PRICES_CTE + """
 SELECT series_id, CAST(month(wall) AS INTEGER) AS month,
        ['Januar', 'Februar', 'März', 'April', 'Mai', 'Juni', 'Juli', 'August', 'September', 'Oktober',
         'November', 'Dezember'][month(wall)] AS month_name,
        count(*) AS n, avg(price) AS mean
 FROM prices GROUP BY ALL"""
 
-PRICE_BY_HOUR_SQL = "WITH " + _HOURLY_CTE + """
+PRICE_BY_HOUR_SQL = "WITH " + HOURLY_PRICES_CTE + """
 SELECT series_id, CAST(hour(wall) AS INTEGER) AS hour_of_day, count(*) AS n, avg(price) AS mean
 FROM prices GROUP BY ALL"""
 
-MINMAX_FIT_SQL = "WITH " + _HOURLY_CTE + """
+MINMAX_FIT_SQL = "WITH " + HOURLY_PRICES_CTE + """
 SELECT series_id, count(*) AS n, min(price) AS lo, max(price) AS hi FROM prices GROUP BY series_id"""
 
-MINMAX_SCALE_SQL = "WITH " + _HOURLY_CTE + """,
+MINMAX_SCALE_SQL = "WITH " + HOURLY_PRICES_CTE + """,
 b AS (SELECT series_id, min(price) AS lo, max(price) AS hi FROM prices GROUP BY series_id)
 SELECT series_id, hour_start, price, CASE WHEN hi = lo THEN 0.0 ELSE (price - lo) / (hi - lo) END AS scaled
 FROM prices JOIN b USING (series_id)"""
 
-PRICE_AUTOCORRELATION_SQL = "WITH " + _HOURLY_CTE + """,
+PRICE_AUTOCORRELATION_SQL = "WITH " + HOURLY_PRICES_CTE + """,
 x AS (
   SELECT series_id, price, row_number() OVER (PARTITION BY series_id ORDER BY hour_start) AS i
   FROM prices QUALIFY i <= 336),
