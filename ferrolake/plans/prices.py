@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import german_month, german_weekday, weekday_num
 from ..functions.timekeys import UTC, VIENNA, local_hour_key, wall_time
+from ..operators import sequences
 from ..operators.columns import materialize
 from ..operators.upsert import last_per_key, upsert_partitions
 from ..sources import archive
@@ -236,8 +237,7 @@ def price_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_values(prices: DataFrame, n: int) -> DataFrame:
     """Per series, its first ``n`` prices in hour order as one array (bounded by ``n``)."""
-    w = Window.partitionBy("series_id").orderBy("hour_start")
-    head = prices.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= n)
+    head = sequences.numbered(prices, ["series_id"], "hour_start").where(F.col("_i") < n)
     return head.groupBy("series_id").agg(
         F.array_sort(F.collect_list(F.struct("hour_start", "price"))).alias("_v")).select(
         "series_id", F.col("_v.price").alias("x"))
