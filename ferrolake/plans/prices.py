@@ -237,7 +237,7 @@ def price_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_values(prices: DataFrame, n: int) -> DataFrame:
     """Per series, its first ``n`` prices in hour order as one array (bounded by ``n``)."""
-    head = sequences.numbered(prices, ["series_id"], "hour_start").where(F.col("_i") < n)
+    head = sequences.numbered(prices, ["series_id"], "hour_start")[0].where(F.col("_i") < n)
     return head.groupBy("series_id").agg(
         F.array_sort(F.collect_list(F.struct("hour_start", "price"))).alias("_v")).select(
         "series_id", F.col("_v.price").alias("x"))
