@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import german_month, german_weekday, weekday_num
-from ..functions.timekeys import UTC, VIENNA, local_hour_key, wall_time
+from ..functions.timekeys import UTC, VIENNA, local_hour_key, utc_wall, wall_time
 from ..operators import sequences
 from ..operators.columns import materialize
 from ..operators.upsert import last_per_key, upsert_partitions
@@ -55,7 +55,7 @@ def time_slice(series: DataFrame, day, before: bool = False, zone: str = VIENNA,
     """
     start = F.convert_timezone(F.lit(zone), F.lit(UTC), F.lit(day).cast("date").cast("timestamp_ntz"))
     end = F.convert_timezone(F.lit(zone), F.lit(UTC), F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz"))
-    instant = F.convert_timezone(None, F.lit(UTC), F.col(ts))
+    instant = utc_wall(ts)
     return series.where(instant < start) if before else series.where((instant >= start) & (instant < end))
 
 

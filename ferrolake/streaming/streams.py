@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timekeys import VIENNA, local_hour_key
+from ..functions.timekeys import VIENNA, local_hour_key, utc_wall, wall_text
 from ..operators.upsert import FIRST_ORDER, LAST_ORDER, first_per_key, merge_ordered, merge_partitions
 from ..plans import news as news_plans
 from ..plans import orders as order_plans
@@ -65,7 +65,7 @@ HOURLY_TABLE = "stream_hourly_prices"
 
 def hourly_prices_handler(store: TableStore):
     """Merge each micro-batch's hourly means into the month partitions it touches."""
-    month = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("hour_start")), "yyyy-MM")
+    month = F.substring(wall_text(utc_wall("hour_start")), 1, 7)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = payload_hours(batch, empty_hours=False).select(
