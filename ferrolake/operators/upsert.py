@@ -71,7 +71,7 @@ def collapse_batch(batch: DataFrame, keys: Sequence[str], update_cols: Sequence[
     out = batch.groupBy(*keys).agg(*aggs)
     picked = {c: F.col(f"_first.{c}") for c in keep_cols}
     picked.update({c: F.col(f"_last.{c}") for c in update_cols})
-    return out.select(*keys, *[picked[c].alias(c) for c in columns if c not in keys])
+    return out.select(*[F.col(c) if c in keys else picked[c].alias(c) for c in columns])
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],

@@ -15,6 +15,7 @@ the partitions its batch touches, never the whole table.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ _VERSION = "v="
 _BATCH = "batch="
 _PART_BATCH = "b="
 PART_COL = "_part"
+# Folder name Spark gives the partition of NULL values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -108,23 +111,22 @@ class TableStore:
         return self.spark.read.parquet(target)
 
     # -- partitioned tables --------------------------------------------------------------
-    def _partition_winners(self, name: str) -> dict[str, str]:
+    def _partition_winners(self, name: str) -> dict[str | None, str]:
         """Partition value -> folder of its latest committed batch."""
-        winners: dict[str, str] = {}
+        winners: dict[str | None, str] = {}
         for _, folder in self._committed(self.path(name), _PART_BATCH):
             for status in self._fs.listStatus(self._Path(folder)):
                 part = status.getPath().getName()
                 if status.isDirectory() and part.startswith(PART_COL + "="):
-                    winners[part[len(PART_COL) + 1:]] = f"{folder}/{part}"
+                    value = unquote(part[len(PART_COL) + 1:])
+                    winners[None if value == _NULL_PARTITION else value] = f"{folder}/{part}"
         return winners
 
-    def read_partitions(self, name: str, values: list[str] | None = None) -> DataFrame | None:
-        """Current rows of a partitioned table, or of the listed partition values only.
-
-        Partition values are compared as Spark writes them into folder names."""
+    def read_partitions(self, name: str, values: list[str | None] | None = None) -> DataFrame | None:
+        """Current rows of a partitioned table, or of the listed partition values only."""
         winners = self._partition_winners(name)
         if values is not None:
-            wanted = {self._folder_value(v) for v in values}
+            wanted = set(values)
             winners = {v: p for v, p in winners.items() if v in wanted}
         if not winners:
             return None
@@ -140,11 +142,5 @@ class TableStore:
         out = df.withColumn(PART_COL, partition.cast("string")).hint("rebalance", PART_COL)
         out.write.partitionBy(PART_COL).parquet(target)
 
-    def partition_values(self, name: str) -> list[str]:
-        return sorted(self._partition_winners(name))
-
-    def _folder_value(self, value) -> str:
-        if value is None:
-            return "__HIVE_DEFAULT_PARTITION__"
-        escape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        return escape.escapePathName(str(value))
+    def partition_values(self, name: str) -> list[str | None]:
+        return sorted(self._partition_winners(name), key=lambda v: (v is None, v or ""))
