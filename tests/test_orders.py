@@ -120,3 +120,19 @@ def test_csv_export_reader(spark, scratch):
     rows = read_export_csv(spark, path, "sales_orders").orderBy("order_id").collect()
     assert [(r.order_id, r.order_total, r.delivery_date) for r in rows] == [
         (1, Decimal("1000000.00"), D(2025, 2, 1)), (2, None, None)]
+
+
+def test_reconciliation_and_movements_by_hand(spark):
+    order_rows = [(1, 9, D(2025, 1, 2), Decimal("10.00"), None), (2, 9, D(2025, 1, 2), None, None),
+                  (3, 9, D(2025, 1, 2), Decimal("5.00"), None)]
+    line_rows = [(11, 5, 2, Decimal("4.00"), 1), (12, 6, 3, Decimal("6.00"), 1), (13, 5, 1, None, 3)]
+    got = {r.order_id: r for r in orders.reconcile(spark.createDataFrame(order_rows, ORDERS),
+                                                     spark.createDataFrame(line_rows, LINES)).collect()}
+    assert (got[1].line_count, got[1].lines_total, got[1].matches) == (2, Decimal("10.00"), True)
+    assert (got[2].line_count, got[2].lines_total, got[2].matches) == (0, None, None)
+    assert (got[3].line_count, got[3].lines_total, got[3].matches) == (1, None, None)
+    inflows = spark.createDataFrame([(D(2025, 1, 5), 700, 3)], "day date, material_id bigint, inflow bigint")
+    outflows = spark.createDataFrame([(D(2025, 1, 5), 800, Decimal("2.5"))],
+                                     "day date, material_id bigint, outflow decimal(38,4)")
+    moves = {r.material_id: (r.inflow, r.outflow, r.net) for r in orders.movements(inflows, outflows).collect()}
+    assert moves == {700: (3, Decimal("0.0000"), Decimal("3.0000")), 800: (0, Decimal("2.5000"), Decimal("-2.5000"))}
