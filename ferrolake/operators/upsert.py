@@ -47,11 +47,17 @@ def first_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
 
 def last_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                 columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the last in ``order_by`` order, with ``columns`` (default: all)."""
+                 columns: Sequence[str] | None = None, unique_order: bool = False) -> DataFrame:
+    """One row per key: the last in ``order_by`` order, with ``columns`` (default: all).
+
+    ``unique_order`` works as in ``first_per_key``."""
     columns = [c for c in (columns or batch.columns) if c not in keys]
     if not columns:
         return batch.select(*keys).distinct()
+    if unique_order:
+        order = order_by[0] if len(order_by) == 1 else _order_struct(order_by)
+        order = F.col(order) if isinstance(order, str) else order
+        return batch.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in columns])
     picked = F.max_by(F.struct(*columns), _order_struct(order_by)).alias("_row")
     return batch.groupBy(*keys).agg(picked).select(*keys, "_row.*")
 

@@ -142,7 +142,7 @@ def net_movements(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
 def last_stock(ledger: DataFrame) -> DataFrame:
     """Each material's row with the highest ledger id, whatever its date."""
     return last_per_key(ledger, ["material_id"], ["ledger_id"],
-                        ["ledger_id", "quantity", "min_quantity", "stock_date"])
+                        ["ledger_id", "quantity", "min_quantity", "stock_date"], unique_order=True)
 
 
 def latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
