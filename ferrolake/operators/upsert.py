@@ -63,9 +63,17 @@ def last_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[str |
 
 
 def collapse_batch(batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
-                   order_by: Sequence[str | Column], columns: Sequence[str]) -> DataFrame:
-    """Reduce a batch to one row per key as a row-by-row upsert into nothing would."""
+                   order_by: Sequence[str | Column], columns: Sequence[str],
+                   unique_order: bool = False) -> DataFrame:
+    """Reduce a batch to one row per key as a row-by-row upsert into nothing would.
+
+    ``unique_order`` works as in ``first_per_key``."""
     keep_cols = [c for c in columns if c not in keys and c not in update_cols]
+    if unique_order and len(order_by) == 1:
+        order = F.col(order_by[0]) if isinstance(order_by[0], str) else order_by[0]
+        picks = {c: F.min_by(c, order) for c in keep_cols}
+        picks.update({c: F.max_by(c, order) for c in update_cols})
+        return batch.groupBy(*keys).agg(*[picks[c].alias(c) for c in columns if c not in keys]).select(*columns)
     order = _order_struct(order_by)
     aggs = []
     if keep_cols:
@@ -82,7 +90,7 @@ def collapse_batch(batch: DataFrame, keys: Sequence[str], update_cols: Sequence[
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], order_by: Sequence[str | Column],
-           columns: Sequence[str] | None = None) -> DataFrame:
+           columns: Sequence[str] | None = None, unique_order: bool = False) -> DataFrame:
     """The table after upserting ``batch`` into ``target`` (None means empty).
 
     Keys missing from the batch are kept; nothing is ever deleted.  The columns of the
@@ -91,7 +99,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     if columns is None:
         columns = target.columns if target is not None else batch.columns
     columns = list(columns)
-    collapsed = collapse_batch(batch, keys, update_cols, order_by, columns)
+    collapsed = collapse_batch(batch, keys, update_cols, order_by, columns, unique_order)
     if target is None:
         return collapsed
     t = target.select(*columns).withColumn("_in_t", F.lit(True))
@@ -178,8 +186,9 @@ def merge_partitions(store, name: str, batch: DataFrame, partition: Column,
 
 
 def upsert_partitions(store, name: str, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
-                      order_by: Sequence[str | Column], columns: Sequence[str], partition: Column) -> DataFrame:
+                      order_by: Sequence[str | Column], columns: Sequence[str], partition: Column,
+                      unique_order: bool = False) -> DataFrame:
     """``upsert`` into a partitioned table, rewriting only the touched partitions."""
-    table = merge_partitions(store, name, batch, partition,
-                             lambda current, rows: upsert(current, rows, keys, update_cols, order_by, columns))
+    table = merge_partitions(store, name, batch, partition, lambda current, rows: upsert(
+        current, rows, keys, update_cols, order_by, columns, unique_order))
     return table if table is not None else batch.sparkSession.createDataFrame([], batch.select(*columns).schema)

@@ -129,7 +129,8 @@ PRODUCTION_KEYS = ["product_id", "machine_id", "time_key"]
 
 def load_production(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert in run id order: the highest run id of a key sets all four measures."""
-    return upsert(target, batch, PRODUCTION_KEYS, PRODUCTION_MEASURES, ["run_id"], PRODUCTION_COLUMNS)
+    return upsert(target, batch, PRODUCTION_KEYS, PRODUCTION_MEASURES, ["run_id"], PRODUCTION_COLUMNS,
+                  unique_order=True)
 
 
 def fact_production(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +280,7 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
     def production():
         batch = production_batch(read_table(spark, data_dir, "production_runs")).persist()
         upsert_partitions(store, "fact_production", batch, PRODUCTION_KEYS, PRODUCTION_MEASURES,
-                          ["run_id"], PRODUCTION_COLUMNS, fact_partition("fact_production"))
+                          ["run_id"], PRODUCTION_COLUMNS, fact_partition("fact_production"), unique_order=True)
         add_time_keys(store, batch.select("time_key"))
         batch.unpersist()
 
