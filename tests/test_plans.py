@@ -53,3 +53,11 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     shift = production.shift_calendar(spark, sf0001)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "ReadSchema: struct<run_id:bigint,machine_id:bigint,start_ts:timestamp_ntz>" in shift
+
+
+@pytest.mark.parametrize("name", ["fact_production", "order_line_import", "latest_stock"])
+def test_first_row_picks_stay_hash_based(spark, sf0001, name):
+    query = {"fact_production": warehouse.fact_production, "order_line_import": orders.order_line_import,
+             "latest_stock": orders.latest_stock}[name]
+    plan = physical_plan(query(spark, sf0001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
