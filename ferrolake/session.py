@@ -36,17 +36,15 @@ def build_session(master: str | None = None, app_name: str = "ferrolake", **conf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job state, as named by ``spark.checkpoint.dir``.
 
-    Jobs keep their tables, checkpoints and stream state below it, so they survive
-    the loss of an executor.  The folder must be set on the session.
+    Jobs keep their tables, checkpoints and stream state below it, so they survive the loss
+    of an executor.  Where the session names none, a new folder in the warehouse serves.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/job-state-{uuid.uuid4().hex[:12]}")
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
