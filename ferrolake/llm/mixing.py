@@ -96,5 +96,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken."""
-    again = F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy_number")
-    return mix_sources(docs).select(*docs.columns, again).select(*docs.columns)
+    whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    return mix_sources(whole).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
