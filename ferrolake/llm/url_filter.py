@@ -97,17 +97,16 @@ def path_templates(urls: DataFrame) -> DataFrame:
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """One row (page_id, host, path, rule, verdict, template, purity) per row of ``pages`` (page_id, url).
 
-    The longest fitting rule decides.  Other pages are judged by their template.  Its labelled
-    pages are those that a rule decides and those with an unwanted word in host or path.  A
-    null url, or one without a host, is allowed unless such pages were labelled otherwise.
+    The longest fitting rule decides.  Other pages are judged by their template: pages are
+    labelled bad by an unwanted word in host or path, and a template is blocked for all its
+    pages or for none.  A null url, or one without ``://``, has no such word and is allowed.
     """
     host, path = host_and_path(F.col("url"))
     words = F.split(F.lower(F.concat("host", "path")), "[^a-z]+")
     unwanted_word = reduce(Column.__or__, [F.array_contains(words, word) for word in unwanted], F.lit(False))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
         {"rule": matching_rule(rules, 1), "decided": matching_rule(rules, 0)})
-    labelled = judged.withColumn("bad", F.when(F.col("decided").isNotNull(), F.col("decided") == "block")
-                                 .when(unwanted_word, True))
+    labelled = judged.withColumn("bad", unwanted_word)
     by_template = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
     return path_templates(labelled).select(
         "page_id", "host", "path", "rule", F.coalesce("decided", by_template).alias("verdict"), "template", "purity")
