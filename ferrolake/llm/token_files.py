@@ -9,12 +9,13 @@ library; every document ends with an end id.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +24,23 @@ from ferrolake.llm import simple8b
 
 #: A block is closed by the first document that brings it to this many ids.
 BLOCK_IDS = 1 << 16
-#: Pieces of text whose ids a task remembers, and their longest length.
-KEPT_PIECES, KEPT_CHARS = 500_000, 64
+#: Pieces of text whose ids a Python worker remembers before it starts anew.
+KEPT_PIECES = 1_000_000
 
 #: ``before`` counts the ids of the same file's earlier blocks.
 BLOCKS = ("part int, before bigint, doc_ids array<bigint>, lengths array<int>, n_ids bigint, words binary, "
           "escaped binary")
 
-#: A space beside other white space, and the spaces without any.
-_WIDE, _CUT = re.compile(r" (?:(?=\s)|(?<=\s ))"), re.compile(r"(?<!\s) (?!\s)")
+#: A space beside other white space.
+_WIDE = r" [\s\p{Z}\x{85}\x0B]|[\s\p{Z}\x{85}\x0B] "
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, so that frequent words are tokenised once per task.
+    """Encodes texts piece by piece, so that a task tokenises frequent words once.
 
     A space between two visible characters always starts a new pre-token of a byte-level
     tokenizer.  Cutting there and joining the ids of the pieces gives the ids of the whole text.
+    Texts with wider gaps are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -47,56 +49,65 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names within a text are ordinary text
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = [np.empty(0, np.uint32)], [0]
-
-    def _pieces(self, text: str) -> list[str]:
-        parts = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
-        return [parts[0], *[" " + p for p in parts[1:]]]
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():  # a byte-level token is written with one character per byte
+            self.token_bytes[number] = len(token)
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Pieces by the text after their space; the first piece of a text has none and is marked by a line end.
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [coded.ids for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _running(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in running text, dealt out to them by their bytes."""
+        ids = np.array(self._whole([" " + " ".join(words)])[0], np.int64)
+        sizes = np.fromiter((len(w) if w.isascii() else len(w.encode("utf-8")) for w in words), np.int64, len(words))
+        last = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes + 1))
+        return ids, np.diff(last + 1, prepend=0)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Tokenise new pieces as running text and deal the ids out by their offsets."""
-        joined = [p for p in pieces if p[:1] == " " and not p[1:2].isspace() and not p[-1:].isspace() and len(p) > 1]
-        alone = sorted(set(pieces).difference(joined))
-        for at in range(0, len(joined), 4096):
-            group = joined[at:at + 4096]
-            ends = np.cumsum([len(p) for p in group])
-            coded = self.tokenizer.encode("".join(group), add_special_tokens=False)
-            first = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded.ids))
-            self._keep(group, np.array(coded.ids, np.uint32),
-                       np.bincount(np.searchsorted(ends, first, side="right"), minlength=len(group)))
-        for piece in alone:
-            ids = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
-            self._keep([piece], np.array(ids, np.uint32), np.array([len(ids)]))
-
-    def _keep(self, pieces: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        base = len(self.starts) - 1
-        self.known.update(zip(pieces, range(base, base + len(pieces)), strict=True))
-        self.ids.append(ids)
-        self.starts.extend((self.starts[-1] + np.cumsum(counts)).tolist())
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts in a row, number of ids of each)."""
-        if len(self.known) > KEPT_PIECES:
-            self.known, self.ids, self.starts = {}, [np.empty(0, np.uint32)], [0]
-        pieces, sizes = [], []
-        for text in texts:
-            own = self._pieces(text) if text else []
-            pieces += own
-            sizes.append(len(own))
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        self._learn(new)
-        self.ids, starts = [np.concatenate(self.ids)], np.array(self.starts)
-        which = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        counts = (starts[1:] - starts[:-1])[which] if len(which) else np.empty(0, np.int64)
+        words = [p for p in pieces if p and p[0] != "\n" and not p[-1].isspace()]
+        others = [p for p in pieces if not (p and p[0] != "\n" and not p[-1].isspace())]
+        coded = [self._running(words[at:at + 4096]) for at in range(0, len(words), 4096)]
+        own = self._whole([p[1:] if p[:1] == "\n" else " " + p for p in others])
+        coded.append((np.array([i for ids in own for i in ids], np.int64), np.array([*map(len, own)], np.int64)))
+        self.numbers.update(zip(words + others, range(len(self.numbers), len(self.numbers) + len(pieces)), strict=True))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in coded)]).astype(np.uint32)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([n for _, n in coded]))])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self.numbers) > KEPT_PIECES or len(self.ids) > 8 * KEPT_PIECES:
+            self._forget()
+        wide = pc.match_substring_regex(pa.array(texts, pa.large_string()), _WIDE).to_pylist()
+        marked = pa.array(["\n" if w else "\n" + t for t, w in zip(texts, wide, strict=True)], pa.large_string())
+        pieces = pc.split_pattern(marked, " ")
+        distinct = pieces.flatten().dictionary_encode()
+        here = distinct.dictionary.to_pylist()
+        self._learn([p for p in here if p not in self.numbers])
+        which = np.fromiter(map(self.numbers.__getitem__, here), np.int64, len(here))[distinct.indices.to_numpy()]
+        starts = self.ends[which]
+        counts = self.ends[which + 1] - starts
         ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total) + np.repeat(starts[which] - (ends - counts), counts)
-        for piece in new:
-            if len(piece) > KEPT_CHARS:
-                del self.known[piece]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)]
-        return self.ids[0][at], np.diff(bounds)
+        at = np.repeat(starts - ends + counts, counts)
+        at += np.arange(len(at))
+        last = ends[pieces.offsets.to_numpy()[1:] - 1]
+        found = np.split(self.ids[at], last[:-1])
+        for i, ids in zip([i for i, w in enumerate(wide) if w], self._whole([t for t, w in zip(texts, wide, strict=True) if w]),
+                          strict=True):
+            found[i] = np.array(ids, np.uint32)
+        return found
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python worker; later tasks find the pieces of earlier ones."""
+    return PieceEncoder(tokenizer_json)
 
 
 def _groups(texts: pa.Array, most_chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
@@ -132,19 +143,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = PieceEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         doc_ids, lengths, held, size = [], [], [], 0
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
             for start, texts in _groups(batch.column("text")):
-                ids, counts = encoder.encode(texts)
-                at = 0
-                for key, count in zip(keys[start:start + len(texts)], counts.tolist(), strict=True):
-                    held += [ids[at:at + count], np.array([end_id], np.uint32)]
-                    at += count
+                for key, ids in zip(keys[start:start + len(texts)], encoder.encode(texts), strict=True):
+                    held += [ids, np.array([end_id], np.uint32)]
                     doc_ids.append(key)
-                    lengths.append(count + 1)
-                    size += count + 1
+                    lengths.append(len(ids) + 1)
+                    size += len(ids) + 1
                     if size >= BLOCK_IDS:
                         yield _block(part, before, doc_ids, lengths, np.concatenate(held))
                         doc_ids, lengths, held, size, before = [], [], [], 0, before + size

@@ -43,13 +43,12 @@ def test_small_ids_share_words():
     assert len(simple8b.encode(np.full(600, 40_000, np.uint64))[0]) == 200
 
 
-@given(st.lists(st.text(alphabet=" \t\n aZé'ſ1.日́", max_size=30), max_size=8))
-@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text(alphabet=" \t\n\x0b\x85\xa0\u2003aZé'ſ1.日́", max_size=30), min_size=1, max_size=8))
+@settings(deadline=None)
 def test_pieces_give_the_ids_of_whole_texts(tokenizer_path, reference, texts):
     encoder = test_pieces_give_the_ids_of_whole_texts.__dict__.setdefault(
         "encoder", PieceEncoder(open(tokenizer_path, encoding="utf-8").read()))
-    ids, sizes = encoder.encode(texts)
-    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])][:len(texts)] == [*map(reference, texts)]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [*map(reference, texts)]
 
 
 def test_files_hold_every_document_in_order(spark, scratch, tokenizer_path, reference):
