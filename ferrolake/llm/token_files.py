@@ -25,7 +25,7 @@ from ferrolake.llm import simple8b
 #: A block is closed by the first document that brings it to this many ids.
 BLOCK_IDS = 1 << 16
 #: Pieces of text whose ids a Python worker remembers before it starts anew.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 400_000
 
 #: ``before`` counts the ids of the same file's earlier blocks.
 BLOCKS = ("part int, before bigint, doc_ids array<bigint>, lengths array<int>, n_ids bigint, words binary, "
