@@ -9,11 +9,14 @@ exact percentiles and per-series arrays of at most 336 values are bounded.
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import german_month, german_weekday, weekday_num
-from ..functions.timekeys import UTC, VIENNA, local_hour_key, utc_wall, wall_time
+from ..functions.timekeys import VIENNA, local_hour_key, wall_time
 from ..operators import sequences
 from ..operators.columns import materialize
 from ..operators.upsert import last_per_key, upsert_partitions
@@ -47,16 +50,23 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly(read_table(spark, data_dir, "price_payloads"))
 
 
-def time_slice(series: DataFrame, day, before: bool = False, zone: str = VIENNA,
+def time_slice(series: DataFrame, day: dt.date | str, before: bool = False, zone: str = VIENNA,
                ts: str = "hour_start") -> DataFrame:
     """Rows of one local calendar day, or (``before``) all rows strictly before it.
 
-    Written as a half-open range on the instant column, so the filter reaches the scan.
+    The day's ends are computed here, so the filter compares the plain instant column with
+    constants and can reach the scan.
     """
-    start = F.convert_timezone(F.lit(zone), F.lit(UTC), F.lit(day).cast("date").cast("timestamp_ntz"))
-    end = F.convert_timezone(F.lit(zone), F.lit(UTC), F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz"))
-    instant = utc_wall(ts)
-    return series.where(instant < start) if before else series.where((instant >= start) & (instant < end))
+    day = dt.date.fromisoformat(str(day))
+    start, end = (dt.datetime.combine(d, dt.time(), ZoneInfo(zone)) for d in (day, day + dt.timedelta(days=1)))
+    first = F.col(ts) < F.lit(start.isoformat()).cast("timestamp")
+    return series.where(first if before else ~first & (F.col(ts) < F.lit(end.isoformat()).cast("timestamp")))
+
+
+def price_day(spark: SparkSession, data_dir: str, day: dt.date | str = "2025-04-24") -> DataFrame:
+    """The hourly prices of one Vienna day, for every series with a price that day."""
+    rows = hourly_prices(spark, data_dir).where(F.col("price").isNotNull())
+    return time_slice(rows, day).select("series_id", "hour_start", "time_key", "price")
 
 
 def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +138,23 @@ def append_archive(spark: SparkSession, payloads: DataFrame, path: str) -> DataF
     """
     existing = archive.read_archive_lines(spark, path)
     new_lines = first_archived(payloads, existing).checkpoint(eager=True)
+    write_missing_lines(spark, new_lines, path)
+    return new_lines
+
+
+def write_missing_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
+    """Append those of the rows (series_id, hour_start, line) whose hour the archive at ``path`` lacks."""
+    existing = archive.read_archive_lines(spark, path)
+    new_lines = lines
+    if existing is not None:
+        labels = existing.select("series_id", archive.line_label(F.col("line")).alias("_label")).distinct()
+        new_lines = lines.withColumn("_label", archive.line_label(F.col("line"))).join(
+            labels, ["series_id", "_label"], "left_anti").drop("_label")
     series = new_lines.select("series_id").distinct()
     if existing is not None:
         series = series.join(existing.select("series_id").distinct(), "series_id", "left_anti")
     if not new_lines.isEmpty():
         archive.write_archive(new_lines, path, series)
-    return new_lines
 
 
 def price_archive_append(spark: SparkSession, data_dir: str, archive_path: str) -> DataFrame:
@@ -237,7 +258,7 @@ def price_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_values(prices: DataFrame, n: int) -> DataFrame:
     """Per series, its first ``n`` prices in hour order as one array (bounded by ``n``)."""
-    head = sequences.numbered(prices, ["series_id"], "hour_start")[0].where(F.col("_i") < n)
+    head = sequences.numbered(prices, ["series_id"], "hour_start").where(F.col("_i") < n)
     return head.groupBy("series_id").agg(
         F.array_sort(F.collect_list(F.struct("hour_start", "price"))).alias("_v")).select(
         "series_id", F.col("_v.price").alias("x"))

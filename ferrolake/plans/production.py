@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timekeys import key_to_wall
 from ..operators.ranking import position_within
-from ..sources.tables import bounded_broadcast, read_table
+from ..sources.tables import read_table
 from .warehouse import fact_production
 
 MAINTENANCE_LO = 2000
@@ -26,7 +26,7 @@ MEASURES = ["utilization", "output", "scrap", "energy_kwh"]
 def expected_measures(runs: DataFrame, machines: DataFrame) -> DataFrame:
     """Expected output, scrap and energy from capacity, energy rating, utilisation and
     the run's scrap rate, in exact decimals rounded half-up."""
-    m = bounded_broadcast(machines.select("machine_id", "capacity", "hourly_kwh"))
+    m = machines.select("machine_id", "capacity", "hourly_kwh")
     j = runs.select("run_id", "machine_id", "utilization", "output", "scrap").join(m, "machine_id", "left")
     output = F.round(F.col("capacity") * F.col("utilization").cast("decimal(10,0)") / F.lit(100), 3)
     scrap_rate = F.when(F.col("output") != 0, F.col("scrap") / F.col("output"))

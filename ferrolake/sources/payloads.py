@@ -16,16 +16,27 @@ from pyspark.sql import functions as F
 from ..functions.timekeys import utc_hour_floor
 from ..operators.columns import materialize
 
-BODY_SCHEMA = "struct<data: array<struct<date: string, value: double>>>"
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# A body is parsed inside an array, so that text after its end makes it invalid, and its
+# elements as text first, so that a bad element costs only itself.
+BODY_SCHEMA = "struct<body: array<struct<data: array<string>>>>"
+TICK_SCHEMA = "struct<date: string, value: double>"
+ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
+
+
+def iso_instant(text: Column) -> Column:
+    """The instant of an ISO-8601 date-time with offset; seconds, fraction and the offset's colon are optional."""
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
+    with_colon = F.regexp_replace(with_seconds, r"([+-]\d\d)(\d\d)$", "$1:$2")
+    return F.when(text.rlike(ISO_INSTANT), with_colon).try_cast("timestamp")
 
 
 def tick_array(body: Column) -> Column:
     """``array<struct<ts: timestamp, price: double>>`` of the ticks with a valid date."""
-    data = F.from_json(body, BODY_SCHEMA).getField("data")
-    ticks = F.transform(data, lambda e: F.struct(
-        F.try_to_timestamp(e.getField("date"), F.lit(ISO_INSTANT)).alias("ts"),
-        e.getField("value").alias("price")))
+    wrapped = F.from_json(F.concat(F.lit('{"body":['), body, F.lit("]}")), BODY_SCHEMA).getField("body")
+    data = F.when(F.size(wrapped) == 1, F.get(wrapped, 0).getField("data"))
+    elements = F.transform(data, lambda e: F.from_json(e, TICK_SCHEMA))
+    ticks = F.transform(elements, lambda e: F.struct(
+        iso_instant(e.getField("date")).alias("ts"), e.getField("value").alias("price")))
     return F.filter(ticks, lambda t: t.getField("ts").isNotNull())
 
 
@@ -48,19 +59,17 @@ def payload_hours(payloads: DataFrame, empty_hours: bool = True) -> DataFrame:
     """
     keys = ["payload_id", "series_id", "fetched_at"]
     parsed = materialize(payloads.select(*keys, "body"), "_ticks", tick_array(F.col("body")))
-    ticks = parsed.select(*keys, F.explode("_ticks").alias("t")).select(
-        *keys, utc_hour_floor(F.col("t.ts")).alias("hour_start"), F.col("t.price").alias("price"))
+    values = F.transform("_ticks", lambda t: F.struct(
+        utc_hour_floor(t.getField("ts")).alias("hour_start"), t.getField("price").alias("price")))
     if empty_hours:
         first = utc_hour_floor(F.array_min(F.col("_ticks.ts")))
         last = utc_hour_floor(F.array_max(F.col("_ticks.ts")))
-        spine = parsed.where(F.size("_ticks") > 0).select(
-            *keys, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
-            F.lit(None).cast("double").alias("price"))
-        ticks = ticks.unionByName(spine)
-    else:
+        hours = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 HOUR")), lambda h: F.struct(
+            h.alias("hour_start"), F.lit(None).cast("double").alias("price")))
+        values = F.when(F.size("_ticks") > 0, F.concat(values, hours))
+    ticks = parsed.select(*keys, F.inline(values))
+    if not empty_hours:
         ticks = ticks.where(F.col("price").isNotNull())
-    # Summed as exact decimals, so a mean such as 15.815 is not left at 15.8149999… and
-    # later rounds half-up as written.
-    mean = F.avg(F.col("price").cast("decimal(28,10)")).cast("double")
+    mean = F.avg("price")
     return ticks.groupBy(*keys, "hour_start").agg(mean.alias("price")).select(
         "payload_id", "series_id", "fetched_at", "hour_start", "price")

@@ -6,6 +6,8 @@ same way on any data and Parquet can prune columns and push filters to the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,20 +41,18 @@ SCHEMAS: dict[str, str] = {
         "product_id bigint, utilization int, energy_kwh double"
     ),
     "price_payloads": "payload_id bigint, series_id string, fetched_at timestamp, body string",
+    "published_forecasts": (
+        "forecast_id bigint, series_id string, time_key string, forecast double, published_at timestamp"
+    ),
     "web_documents": (
         "doc_id bigint, kind string, url string, category string, fetched_at timestamp, body string"
     ),
 }
 
-# Tables that grow with the business; the others are small fixed lookups.
-GROWING = {"customers", "machines", "sales_orders", "order_lines", "stock_ledger", "production_runs",
-           "price_payloads", "web_documents"}
-
 # Column holding the stored order of a row: its file, then its position in the file.
 ORDER_COL = "_src_order"
 # Files are numbered in the high bits of the order and rows in the low 40 bits.
 ROW_BITS = 40
-MAX_RANKED_FILES = 10_000
 
 
 def schema_of(name: str) -> T.StructType:
@@ -68,57 +68,55 @@ def read_table(spark: SparkSession, data_dir: str, name: str, stored_order: bool
 
     With ``stored_order`` the column ``_src_order`` gives every row's place in stored
     order (file, then row position), so "first row in stored order" is well defined
-    however Spark splits the files.  A growing table that yields fewer scan partitions
-    than the cluster has cores is spread first (see ``spread``).
+    however Spark splits the files.
     """
     df = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
-    if stored_order:
-        df = df.select("*", stored_order_value(df).alias(ORDER_COL))
-    if name in GROWING:
-        df = spread(df)
-    return df
+    return with_stored_order(df) if stored_order else df
 
 
-def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a comma-separated export with a header (ISO dates) under ``name``'s schema.
-
-    Columns are matched by position, as exports name them in their own language; a
-    value that does not fit its type becomes NULL instead of failing the load.
-    """
-    return (spark.read.schema(schema_of(name)).option("header", True).option("mode", "PERMISSIVE")
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+def file_ranks(df: DataFrame) -> DataFrame:
+    """(rank, path) of the files of a scan in name order, from the listing that the scan holds anyway."""
+    paths = sorted(re.sub(r"^(\w+):///", r"\1:/", path) for path in df.inputFiles())
+    listed = F.posexplode(F.split(F.lit("\n".join(paths)), "\n")).alias("_rank", "_path")
+    return df.sparkSession.range(1).select(listed)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def with_stored_order(df: DataFrame) -> DataFrame:
+    """Add the stored order of each row of a Parquet scan: file rank, then row position.
 
-    A Parquet row group is never split, so a file written as one row group is scanned
-    by one task, and so is everything up to the first shuffle (parsing documents, the
-    partial aggregations).  A scan that already has enough partitions (any large
-    input) is returned unchanged, so no shuffle is added at scale.
+    The order is one ``bigint``, so aggregations that pick a first row stay hash-based.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    rows = df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
+    rank = F.coalesce(F.col("_rank"), F.lit(0)).cast("bigint")
+    return rows.join(file_ranks(df), "_path", "left").select(
+        *df.columns, (F.shiftleft(rank, ROW_BITS) + F.col("_row")).alias(ORDER_COL))
+
+
+#: Header names of the exports, in the order of the tables' columns.
+EXPORT_HEADERS = {
+    "sales_orders": ("AuftragsID", "KundenID", "Bestelldatum", "Auftragsvolumen", "Lieferdatum"),
+    "order_lines": ("ID", "ProduktID", "Menge", "Preis", "AuftragsID"),
+}
 
 
-def stored_order_value(df: DataFrame) -> Column:
-    """The stored order of each row of a file scan: file rank, then row position.
+def read_export_csv(spark: SparkSession, path: str, name: str, stored_order: bool = False) -> DataFrame:
+    """Read a comma-separated export (one file or a folder of them) under ``name``'s schema.
 
-    Files are ranked by path from the scan's own file listing, which is metadata
-    bounded by the file count, so the order is one ``bigint`` and the aggregations
-    that pick a first row stay hash-based.  A scan of very many files, or of files
-    whose names repeat, falls back to ordering by (path, row).
+    Columns are found by their header names, whatever their order in a file.  A value that
+    does not fit its type becomes NULL instead of failing the load.  With ``stored_order``
+    rows carry their place: files in name order, then lines.
     """
-    files = sorted(df.inputFiles())
-    names = [f.rstrip("/").rsplit("/", 1)[-1] for f in files]
-    row = F.col("_metadata.row_index")
-    if not files or len(files) > MAX_RANKED_FILES or len(set(names)) != len(names):
-        return stored_order_by_path()
-    ranks = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    rank = F.coalesce(F.element_at(ranks, F.col("_metadata.file_name")), F.lit(len(names)))
-    return F.shiftleft(rank.cast("bigint"), ROW_BITS) + row
+    schema = schema_of(name)
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    rows = raw.select(*[
+        F.col(f"`{header}`").try_cast(field.dataType).alias(field.name)
+        for header, field in zip(EXPORT_HEADERS[name], schema, strict=True)],
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"))  # rises within a split of a file
+    if not stored_order:
+        return rows.select(*schema.names)
+    return rows.join(file_ranks(raw), "_path", "left").select(
+        *schema.names, F.struct("_rank", "_start", "_line").alias(ORDER_COL))
 
 
 def stored_order_by_path() -> Column:
@@ -129,13 +127,3 @@ def stored_order_by_path() -> Column:
 def stored_order_key() -> Column:
     """Sort key of the stored order, usable in ``min_by`` / ``max_by``."""
     return F.col(ORDER_COL)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the side is
-    large; a large side is returned unchanged and the planner shuffles instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

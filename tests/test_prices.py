@@ -41,6 +41,22 @@ def test_malformed_payloads_give_no_ticks(spark):
     assert got == [(1, "07:15", 11.42), (1, "07:30", None)]
 
 
+def test_iso_forms_bad_elements_and_trailing_text(spark):
+    ticks = ['{"date": "2025-03-03T08:15+01:00", "value": 1}', "5", "null", '{"date": "2025-03-03T08:30:00.250+0100", "value": 2}',
+             '{"date": "2025-03-03T08:45:00", "value": 9}', '{"date": "2025-03-03T07:50:00Z", "value": 1e19}']
+    text = '{"data": [' + ", ".join(ticks) + "]}"
+    rows = [(1, "s", at(2025, 3, 4), text), (2, "s", at(2025, 3, 4), text + " x"), (3, "s", at(2025, 3, 4), text + "," + text)]
+    got = sorted((t.payload_id, t.tick_ts.astimezone(UTC).strftime("%H:%M:%S.%f"), t.price)
+                 for t in price_ticks(payloads(spark, rows)).collect())
+    assert got == [(1, "07:15:00.000000", 1.0), (1, "07:30:00.250000", 2.0), (1, "07:50:00.000000", 1e19)]
+    assert prices.hourly(payloads(spark, rows)).first().price == (1e19 + 3) / 3
+
+
+def test_half_cents_round_up_in_the_archive(spark):
+    b = body([("2025-03-03T08:00:00Z", 15.81), ("2025-03-03T08:15:00Z", 15.82)])
+    assert prices.archive_lines(prices.hourly(payloads(spark, [(1, "s", at(2025, 3, 4), b)]))).first().line.endswith(";15,82")
+
+
 def test_hours_between_ticks_are_null(spark):
     b = body([("2025-03-03T08:00:00Z", 1.0), ("2025-03-03T08:30:00Z", 3.0), ("2025-03-03T10:15:00Z", 5.0)])
     rows = sorted((r.hour_start.astimezone(UTC).hour, r.price)
