@@ -47,7 +47,14 @@ def order_intake(spark: SparkSession, data_dir: str, store_root: str | None = No
                  as_of: dt.date = AS_OF) -> DataFrame:
     """Order, line and purchase import plus the day's stock posting; returns the ledger
     rows appended by this run."""
-    return orders.run_order_intake(spark, data_dir, _store(spark, store_root, "order_store"), as_of)
+    return orders.order_intake(spark, data_dir, _store(spark, store_root, "order_store"), as_of)
+
+
+def order_csv_intake(spark: SparkSession, orders_csv: str, lines_csv: str, data_dir: str,
+                     store_root: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """The same intake from CSV exports of orders and lines."""
+    return orders.order_csv_intake(spark, orders_csv, lines_csv, data_dir, _store(spark, store_root, "order_store"),
+                                   as_of)
 
 
 # -- prices -----------------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.upsert import insert_new, last_per_key
-from ..sources.tables import bounded_broadcast, read_table, stored_order_key
+from ..sources.tables import read_export_csv, read_table, stored_order_key
 from ..store import TableStore
 
 AS_OF = dt.date(2025, 6, 15)
@@ -59,25 +59,29 @@ def order_line_import(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 
 # -- bill of materials explosion -------------------------------------------------------------
-def explode_purchases(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
-    """One purchase per (line, bill-of-materials row) of the line's product.
+def materials_of(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
+    """One row per (line, bill-of-materials row) of the line's product.
 
-    quantity is ``ceil(line quantity × ratio)`` in exact decimals; the supplier and the
-    lead time (3 to 5 days) derive from the ids.  Lines with a NULL quantity and rows
-    with a NULL ratio yield nothing.
+    ``used`` is line quantity × ratio in exact decimals; the lead time of its purchase (3 to
+    5 days) derives from the line id.  Lines with a NULL quantity and rows with a NULL ratio
+    yield nothing.
     """
-    b = bounded_broadcast(bom.where(F.col("ratio").isNotNull())
-                          .select("bom_id", "product_id", "material_id", "ratio"))
+    b = bom.where(F.col("ratio").isNotNull()).select("bom_id", "product_id", "material_id", "ratio")
     l = lines.where(F.col("quantity").isNotNull()).select("line_id", "product_id", "quantity", "order_id")
-    exploded = l.join(b, "product_id").join(orders.select("order_id", "order_date"), "order_id")
-    exact = F.col("quantity").cast("decimal(20,0)") * F.col("ratio")
+    exploded = l.join(b, "product_id").join(orders.select("order_id", "order_date", "delivery_date"), "order_id")
+    lead = (F.lit(3) + F.pmod(F.col("line_id"), F.lit(3))).cast("int")
     return exploded.select(
+        "line_id", "bom_id", "material_id", "order_date", "delivery_date",
+        (F.col("quantity").cast("decimal(20,0)") * F.col("ratio")).alias("used"),
+        F.date_add("order_date", lead).alias("arrival"))
+
+
+def explode_purchases(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
+    """One purchase per row of ``materials_of``, of the used quantity rounded up."""
+    return materials_of(lines, orders, bom).select(
         "line_id", "bom_id", "material_id",
         (F.lit(1) + F.pmod(F.col("line_id") + F.col("material_id"), F.lit(4))).cast("bigint").alias("supplier_id"),
-        F.ceil(exact).cast("bigint").alias("quantity"),
-        "order_date",
-        F.date_add("order_date", (F.lit(3) + F.pmod(F.col("line_id"), F.lit(3))).cast("int")).alias("delivery_date"),
-    )
+        F.ceil("used").cast("bigint").alias("quantity"), "order_date", F.col("arrival").alias("delivery_date"))
 
 
 def purchase_orders(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -96,24 +100,27 @@ def inflow(purchases: DataFrame) -> DataFrame:
 
 def outflow(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
     """Exact decimal material consumption per (delivery day, material), not rounded."""
-    b = bounded_broadcast(bom.where(F.col("ratio").isNotNull()).select("product_id", "material_id", "ratio"))
-    o = orders.where(F.col("delivery_date").isNotNull()).select("order_id", "delivery_date")
-    l = lines.where(F.col("quantity").isNotNull()).select("order_id", "product_id", "quantity")
-    used = l.join(o, "order_id").join(b, "product_id")
-    amount = F.col("quantity").cast("decimal(20,0)") * F.col("ratio")
+    used = materials_of(lines, orders, bom).where(F.col("delivery_date").isNotNull())
     return (used.groupBy(F.col("delivery_date").alias("day"), "material_id")
-            .agg(F.sum(amount).cast("decimal(38,4)").alias("outflow")))
+            .agg(F.sum("used").cast("decimal(38,4)").alias("outflow")))
 
 
-def movements(inflows: DataFrame, outflows: DataFrame) -> DataFrame:
-    """Inflow and outflow side by side per (day, material); a missing side counts as 0."""
-    joined = inflows.join(outflows, ["day", "material_id"], "full_outer")
-    inflow_col = F.coalesce(F.col("inflow"), F.lit(0).cast("bigint"))
-    outflow_col = F.coalesce(F.col("outflow"), F.lit(0).cast("decimal(38,4)"))
-    return joined.select(
-        "day", "material_id", inflow_col.alias("inflow"), outflow_col.alias("outflow"),
-        (inflow_col.cast("decimal(38,4)") - outflow_col).cast("decimal(38,4)").alias("net"),
-    )
+def movements(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
+    """Inflow, outflow and their difference per (day, material), in one pass over the lines.
+
+    A purchase arrives on its own day and is used when its order is delivered; a side
+    without a movement counts as 0.
+    """
+    none, nothing = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(30,4)")
+    arrives = F.struct(F.col("arrival").alias("day"), F.ceil("used").cast("bigint").alias("inflow"),
+                       nothing.alias("outflow"))
+    leaves = F.struct(F.col("delivery_date").alias("day"), none.alias("inflow"),
+                      F.col("used").cast("decimal(30,4)").alias("outflow"))
+    both = materials_of(lines, orders, bom).select("material_id", F.inline(F.array(arrives, leaves)))
+    sums = both.where(F.col("day").isNotNull()).groupBy("day", "material_id").agg(
+        F.sum("inflow").cast("bigint").alias("inflow"), F.sum("outflow").cast("decimal(38,4)").alias("outflow"))
+    return sums.select("day", "material_id", "inflow", "outflow", (
+        F.col("inflow").cast("decimal(38,4)") - F.col("outflow")).cast("decimal(38,4)").alias("net"))
 
 
 def _imported(spark: SparkSession, data_dir: str, as_of: dt.date):
@@ -135,7 +142,7 @@ def material_outflow(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def net_movements(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     orders, lines, bom = _imported(spark, data_dir, as_of)
-    return movements(inflow(explode_purchases(lines, orders, bom)), outflow(lines, orders, bom))
+    return movements(lines, orders, bom)
 
 
 # -- ledger -----------------------------------------------------------------------------------
@@ -185,7 +192,7 @@ def roll_forward(ledger: DataFrame, moves: DataFrame, day: dt.date,
 def inventory_roll_forward(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) -> DataFrame:
     """Ledger rows that posting ``day``'s movements appends to the given ledger."""
     orders, lines, bom = _imported(spark, data_dir, day)
-    moves = movements(inflow(explode_purchases(lines, orders, bom)), outflow(lines, orders, bom))
+    moves = movements(lines, orders, bom)
     return roll_forward(read_table(spark, data_dir, "stock_ledger"), moves, day)
 
 
@@ -205,15 +212,14 @@ def stock_positions(ledger: DataFrame, moves: DataFrame) -> DataFrame:
 
 def daily_stock_positions(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     orders, lines, bom = _imported(spark, data_dir, as_of)
-    moves = movements(inflow(explode_purchases(lines, orders, bom)), outflow(lines, orders, bom))
+    moves = movements(lines, orders, bom)
     return stock_positions(read_table(spark, data_dir, "stock_ledger"), moves)
 
 
 def below_minimum(positions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Movement days on which a material's stock falls under its safety stock (the
     minimum of its last ledger row); a material without a minimum is never flagged."""
-    minimum = bounded_broadcast(last_stock(ledger).where(F.col("min_quantity").isNotNull())
-                                .select("material_id", "min_quantity"), max_rows=1_000_000)
+    minimum = last_stock(ledger).where(F.col("min_quantity").isNotNull()).select("material_id", "min_quantity")
     short = positions.join(minimum, "material_id").where(F.col("stock") < F.col("min_quantity"))
     return short.select("material_id", "day", "stock", F.col("min_quantity").cast("decimal(38,4)").alias("min_quantity"),
                         (F.col("min_quantity") - F.col("stock")).cast("decimal(38,4)").alias("shortfall"))
@@ -221,7 +227,7 @@ def below_minimum(positions: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def stock_below_minimum(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     orders, lines, bom = _imported(spark, data_dir, as_of)
-    moves = movements(inflow(explode_purchases(lines, orders, bom)), outflow(lines, orders, bom))
+    moves = movements(lines, orders, bom)
     ledger = read_table(spark, data_dir, "stock_ledger")
     return below_minimum(stock_positions(ledger, moves), ledger)
 
@@ -247,43 +253,43 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date
 
 
 # -- the intake job ---------------------------------------------------------------------------
-def run_order_intake(spark: SparkSession, data_dir: str, store: TableStore,
-                     as_of: dt.date = AS_OF) -> DataFrame:
+def run_order_intake(orders_export: DataFrame, lines_export: DataFrame, bom: DataFrame, base_ledger: DataFrame,
+                     store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
     """Import due orders and lines into ``store``, write purchases for the new lines and
     post ``as_of``'s stock movements.  Returns the ledger rows this run appended.
 
-    The new orders and lines are committed to storage before anything reads them again,
-    so re-evaluating the plan cannot turn them into "already known" rows.
+    The exports carry their stored order.  Every step looks at what is stored, not at what
+    this run did before it, so a run after a stop between two writes completes the work:
+    purchases are written per stored batch of lines, under its number, and a material is
+    posted unless the stored ledger rows hold it for the day.
     """
-    orders_store = store.read_batches("orders")
-    new_orders = due_orders(read_table(spark, data_dir, "sales_orders", stored_order=True), as_of, orders_store)
-    store.append("orders", new_orders)
+    store.append("orders", due_orders(orders_export, as_of, store.read_batches("orders")))
     orders = store.read_batches("orders")
+    store.append("order_lines", importable_lines(lines_export, orders, store.read_batches("order_lines")))
+    for batch_id in sorted(set(store.batch_ids("order_lines")) - set(store.batch_ids("purchases"))):
+        new_lines = store.read_batches("order_lines", [batch_id])
+        store.append("purchases", explode_purchases(new_lines, orders, bom).select(*PURCHASE_COLUMNS), batch_id)
 
-    lines_store = store.read_batches("order_lines")
-    new_lines = importable_lines(read_table(spark, data_dir, "order_lines", stored_order=True),
-                                 orders, lines_store)
-    new_lines = store.append("order_lines", new_lines)
-    bom = read_table(spark, data_dir, "bom")
-    store.append("purchases", explode_purchases(new_lines, orders, bom).select(*PURCHASE_COLUMNS))
+    base_ledger, posted = base_ledger.select(*LEDGER_COLUMNS), store.read_batches("ledger")
+    ledger = base_ledger if posted is None else base_ledger.unionByName(posted.select(*LEDGER_COLUMNS))
+    days = None if posted is None else posted.select("material_id", F.col("stock_date").alias("day"))
+    new_rows = roll_forward(ledger, movements(store.read_batches("order_lines"), orders, bom), as_of, days)
+    return store.append("ledger", new_rows).select(*LEDGER_COLUMNS)
 
-    lines = store.read_batches("order_lines")
-    purchases = store.read_batches("purchases")
-    moves = movements(inflow(purchases), outflow(lines, orders, bom))
 
-    base_ledger = read_table(spark, data_dir, "stock_ledger").select(*LEDGER_COLUMNS)
-    appended = store.read_batches("ledger")
-    ledger = base_ledger if appended is None else base_ledger.unionByName(appended.select(*LEDGER_COLUMNS))
-    posted = store.read_batches("postings")
-    new_rows = roll_forward(ledger, moves, as_of, posted)
-    written = store.append("ledger", new_rows)
-    store.append("postings", written.select("material_id", F.col("stock_date").alias("day")))
-    return written.select(*LEDGER_COLUMNS)
+def order_intake(spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
+    """The intake from the export tables."""
+    return run_order_intake(read_table(spark, data_dir, "sales_orders", stored_order=True),
+                            read_table(spark, data_dir, "order_lines", stored_order=True),
+                            read_table(spark, data_dir, "bom"), read_table(spark, data_dir, "stock_ledger"), store, as_of)
 
 
-def order_intake(spark: SparkSession, data_dir: str, store_root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Entry point: run the intake against the order store at ``store_root``."""
-    return run_order_intake(spark, data_dir, TableStore(spark, store_root), as_of)
+def order_csv_intake(spark: SparkSession, orders_csv: str, lines_csv: str, data_dir: str, store: TableStore,
+                     as_of: dt.date = AS_OF) -> DataFrame:
+    """The intake from CSV exports of orders and lines; the other tables come from ``data_dir``."""
+    return run_order_intake(read_export_csv(spark, orders_csv, "sales_orders", stored_order=True),
+                            read_export_csv(spark, lines_csv, "order_lines", stored_order=True),
+                            read_table(spark, data_dir, "bom"), read_table(spark, data_dir, "stock_ledger"), store, as_of)
 
 
 # -- the same results as SQL (DuckDB, over the source tables by name), used as test oracles -----

@@ -84,9 +84,9 @@ class TableStore:
         return self.spark.read.parquet(target)
 
     # -- append-only tables --------------------------------------------------------------
-    def read_batches(self, name: str) -> DataFrame | None:
-        """All committed batches of an append-only table, or None if there are none."""
-        batches = self._committed(self.path(name), _BATCH)
+    def read_batches(self, name: str, batch_ids: list[int] | None = None) -> DataFrame | None:
+        """The committed batches of an append-only table (all, or those listed), or None if there are none."""
+        batches = [b for b in self._committed(self.path(name), _BATCH) if batch_ids is None or b[0] in batch_ids]
         if not batches:
             return None
         return self.spark.read.parquet(*[p for _, p in batches])

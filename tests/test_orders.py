@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from ferrolake.plans import orders
@@ -75,12 +77,49 @@ def test_stock_positions_conserve_stock(spark, sf001):
 
 def test_order_intake_rerun_posts_nothing(spark, sf0001, scratch):
     store = TableStore(spark, scratch)
-    first = orders.run_order_intake(spark, sf0001, store)
+    first = orders.order_intake(spark, sf0001, store)
     assert first.count() > 0
-    assert orders.run_order_intake(spark, sf0001, store).count() == 0
+    assert orders.order_intake(spark, sf0001, store).count() == 0
     assert store.read_batches("ledger").count() == first.count()
 
 
+@pytest.mark.parametrize("table", ["order_lines", "purchases", "ledger"])
+def test_order_intake_completes_after_a_stop(spark, sf0001, scratch, monkeypatch, table):
+    expected = orders.inventory_roll_forward(spark, sf0001).collect()
+    purchases = orders.purchase_orders(spark, sf0001).count()
+    store = TableStore(spark, scratch)
+    append = store.append
+
+    def stop(name, *args, **kwargs):
+        if name == table:
+            raise InterruptedError(name)
+        return append(name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "append", stop)
+    with pytest.raises(InterruptedError):
+        orders.order_intake(spark, sf0001, store)
+    monkeypatch.setattr(store, "append", append)
+    assert sorted(orders.order_intake(spark, sf0001, store).collect()) == sorted(expected)
+    assert store.read_batches("purchases").count() == purchases
+
+
+def test_intake_from_csv_exports(spark, scratch):
+    # made up for the test: exports in two files, columns in another order, a revised order and line
+    files = {"orders/1.csv": "KundenID,AuftragsID,Lieferdatum,Bestelldatum,Auftragsvolumen\n9,1,2025-06-15,2025-06-01,10.00\n",
+             "orders/2.csv": "KundenID,AuftragsID,Lieferdatum,Bestelldatum,Auftragsvolumen\n9,1,2025-06-16,2025-06-01,\n",
+             "lines/1.csv": "AuftragsID,ID,ProduktID,Menge,Preis\n1,11,5,4,\n1,11,5,400,\n"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    spark.createDataFrame([(1, 5, 700, Decimal("0.5"))], BOM).write.parquet(f"{scratch}/data/bom.parquet")
+    spark.createDataFrame([(1, 700, Decimal("9"), None, D(2025, 6, 1))], LEDGER).write.parquet(
+        f"{scratch}/data/stock_ledger.parquet")
+    args = (spark, f"{scratch}/orders", f"{scratch}/lines", f"{scratch}/data", TableStore(spark, f"{scratch}/store"))
+    assert [(r.material_id, r.quantity) for r in orders.order_csv_intake(*args).collect()] == [(700, Decimal("7.0000"))]
+    assert orders.order_csv_intake(*args).count() == 0
+
+
 def test_imports_match_duckdb_first_rows(spark, sf001):
     con = duckdb.connect()
     lines = con.execute(f"""
@@ -131,8 +170,9 @@ def test_reconciliation_and_movements_by_hand(spark):
     assert (got[1].line_count, got[1].lines_total, got[1].matches) == (2, Decimal("10.00"), True)
     assert (got[2].line_count, got[2].lines_total, got[2].matches) == (0, None, None)
     assert (got[3].line_count, got[3].lines_total, got[3].matches) == (1, None, None)
-    inflows = spark.createDataFrame([(D(2025, 1, 5), 700, 3)], "day date, material_id bigint, inflow bigint")
-    outflows = spark.createDataFrame([(D(2025, 1, 5), 800, Decimal("2.5"))],
-                                     "day date, material_id bigint, outflow decimal(38,4)")
-    moves = {r.material_id: (r.inflow, r.outflow, r.net) for r in orders.movements(inflows, outflows).collect()}
-    assert moves == {700: (3, Decimal("0.0000"), Decimal("3.0000")), 800: (0, Decimal("2.5000"), Decimal("-2.5000"))}
+    bom = spark.createDataFrame([(1, 5, 700, Decimal("1.25")), (2, 6, 700, None)], BOM)
+    delivered = [(1, 9, D(2025, 1, 2), None, D(2025, 1, 7)), (3, 9, D(2025, 1, 2), None, None)]
+    moves = orders.movements(spark.createDataFrame(line_rows, LINES), spark.createDataFrame(delivered, ORDERS), bom)
+    # line 11 (2 × 1.25 = 2.5) arrives after 5 days and leaves on the 7th; line 13 (1.25) after 4 days and never leaves
+    assert {(r.day, r.inflow, r.outflow, r.net) for r in moves.collect()} == {
+        (D(2025, 1, 7), 3, Decimal("2.5000"), Decimal("0.5000")), (D(2025, 1, 6), 2, Decimal("0.0000"), Decimal("2.0000"))}
