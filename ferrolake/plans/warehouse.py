@@ -252,19 +252,16 @@ def reload_bom_bridge(spark: SparkSession, data_dir: str, store: TableStore) ->
 
 
 # -- the daily fact job -----------------------------------------------------------------------
-# Facts are stored by the month of their time key; a load rewrites only the months its
-# batch touches.
-FACT_PARTITIONS = {
-    # table: (key column, characters of it naming the partition: 7 = month)
-    "fact_production": ("time_key", 7),
-    "fact_sales": ("order_day", 7),
-    "fact_stock": ("time_key", 7),
-}
+# A load rewrites only the partitions its batch touches.  A row's partition must follow from
+# its key, or a revision would leave the old row in another one: production and stock are
+# stored by the month of their time key, sales by ranges of order ids (an order's day may change).
+ORDERS_PER_PARTITION = 1_000_000
 
 
 def fact_partition(table: str):
-    column, length = FACT_PARTITIONS[table]
-    return F.substring(column, 1, length)
+    if table == "fact_sales":
+        return F.floor(F.col("order_id") / ORDERS_PER_PARTITION).cast("string")
+    return F.substring("time_key", 1, 7)
 
 
 def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:

@@ -93,14 +93,18 @@ def stream_hourly_prices(spark: SparkSession, source_dir: str, root: str, file_g
 # -- price archive ----------------------------------------------------------------------------
 def stream_price_archive(spark: SparkSession, source_dir: str, root: str, file_glob: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
-    """Append each micro-batch's first-seen hours to the archive; the archive is the
-    state, so history is never forgotten and a replay appends nothing."""
+    """Append each micro-batch's first-seen hours to the archive.
+
+    The rows are committed first, under the micro-batch's number; they are the state, so
+    history is never forgotten.  The text is then written from the stored rows, leaving out
+    hours it already holds, so a replay after a stop between the two completes it."""
     store = TableStore(spark, f"{root}/tables")
     archive_path = store.path("price_archive")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        appended = price_plans.append_archive(spark, batch, archive_path)
-        store.append("price_archive_rows", appended, batch_id=batch_id)
+        first = price_plans.first_archived(batch, store.read_batches("price_archive_rows"))
+        stored = store.append("price_archive_rows", first, batch_id=batch_id)
+        price_plans.write_missing_lines(spark, stored, archive_path)
 
     run_until_done(read_stream(spark, source_dir, "price_payloads", file_glob, files_per_batch),
                    handle, f"{root}/checkpoints/price_archive")

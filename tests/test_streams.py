@@ -6,6 +6,8 @@ import os
 
 import pyarrow.parquet as pq
 
+import pytest
+
 from ferrolake.functions.timekeys import VIENNA, local_hour_key
 from ferrolake.operators.upsert import last_per_key
 from ferrolake.plans import news, prices, quotes, warehouse
@@ -49,6 +51,22 @@ def test_archive_stream_restarts_without_duplicates(spark, sf001, scratch):
     assert same(got, expected)
 
 
+def test_archive_stream_completes_after_a_stop(spark, sf0001, scratch, monkeypatch):
+    def stop(*args):
+        raise InterruptedError
+
+    write = prices.write_missing_lines
+    monkeypatch.setattr(prices, "write_missing_lines", stop)
+    with pytest.raises(Exception, match="InterruptedError"):
+        streams.stream_price_archive(spark, sf0001, f"{scratch}/state")
+    monkeypatch.setattr(prices, "write_missing_lines", write)
+    got = streams.stream_price_archive(spark, sf0001, f"{scratch}/state")
+    expected = prices.append_archive(spark, read_table(spark, sf0001, "price_payloads"), f"{scratch}/batch_archive")
+    assert same(got, expected)
+    assert same(prices.clean_price_series(spark, f"{scratch}/state/tables/price_archive"),
+                prices.clean_price_series(spark, f"{scratch}/batch_archive"))
+
+
 def test_order_stream_keeps_first_rows_across_restarts(spark, sf001, scratch):
     src = split_files(sf001, "sales_orders", ["order_id"], f"{scratch}/src", parts=3)
     streams.stream_order_import(spark, src, f"{scratch}/state", "sales_orders-00[12].parquet", 1).count()
