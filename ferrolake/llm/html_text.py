@@ -153,6 +153,9 @@ def render(html: str | None) -> str:
     """The visible text of a page.  Null, empty and textless pages give an empty text."""
     if not html:
         return ""
+    last = html.rfind("<")
+    if last > html.rfind(">") and re.match(r"</?[a-zA-Z]", html[last:last + 3]):
+        html = html[:last]  # a tag that the page breaks off in isn't text
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
