@@ -24,8 +24,8 @@ from ferrolake.llm import simple8b
 
 #: A block is closed by the first document that brings it to this many ids.
 BLOCK_IDS = 1 << 16
-#: Pieces of text whose ids a Python worker remembers before it starts anew.
-KEPT_PIECES = 400_000
+#: Pieces of text whose ids a Python worker remembers; beyond it, the most used half stays.
+KEPT_PIECES = 500_000
 
 #: ``before`` counts the ids of the same file's earlier blocks.
 BLOCKS = ("part int, before bigint, doc_ids array<bigint>, lengths array<int>, n_ids bigint, words binary, "
@@ -53,12 +53,19 @@ class PieceEncoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():  # a byte-level token is written with one character per byte
             self.token_bytes[number] = len(token)
-        self._forget()
-
-    def _forget(self) -> None:
         #: Pieces by the text after their space; the first piece of a text has none and is marked by a line end.
         self.numbers: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.uses = np.empty(0, np.int32)
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the allowed pieces that most texts used."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:KEPT_PIECES // 2])
+        names, counts = list(self.numbers), np.diff(self.ends)[kept]
+        ends = np.cumsum(counts)
+        self.ids = self.ids[np.repeat(self.ends[kept] - ends + counts, counts) + np.arange(int(counts.sum()))]
+        self.ends, self.uses = np.concatenate([[0], ends]), self.uses[kept]
+        self.numbers = {names[old]: new for new, old in enumerate(kept.tolist())}
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [coded.ids for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -82,15 +89,18 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.numbers) > KEPT_PIECES or len(self.ids) > 8 * KEPT_PIECES:
-            self._forget()
+        if len(self.numbers) > KEPT_PIECES:
+            self._forget_rare()
         wide = pc.match_substring_regex(pa.array(texts, pa.large_string()), _WIDE).to_pylist()
         marked = pa.array(["\n" if w else "\n" + t for t, w in zip(texts, wide, strict=True)], pa.large_string())
         pieces = pc.split_pattern(marked, " ")
         distinct = pieces.flatten().dictionary_encode()
         here = distinct.dictionary.to_pylist()
         self._learn([p for p in here if p not in self.numbers])
-        which = np.fromiter(map(self.numbers.__getitem__, here), np.int64, len(here))[distinct.indices.to_numpy()]
+        known = np.fromiter(map(self.numbers.__getitem__, here), np.int64, len(here))
+        self.uses = np.concatenate([self.uses, np.zeros(len(self.numbers) - len(self.uses), np.int32)])
+        self.uses[known] += 1
+        which = known[distinct.indices.to_numpy()]
         starts = self.ends[which]
         counts = self.ends[which + 1] - starts
         ends = np.cumsum(counts)

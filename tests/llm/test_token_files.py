@@ -51,6 +51,13 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer_path, reference, texts):
     assert [ids.tolist() for ids in encoder.encode(texts)] == [*map(reference, texts)]
 
 
+def test_forgetting_changes_no_ids(tokenizer_path, reference, monkeypatch):
+    monkeypatch.setattr("ferrolake.llm.token_files.KEPT_PIECES", 6)
+    encoder = PieceEncoder(open(tokenizer_path, encoding="utf-8").read())
+    texts = [f"the word{i} and the other{i % 3}" for i in range(20)]
+    assert [encoder.encode([t])[0].tolist() for t in texts] == [*map(reference, texts)]
+
+
 def test_files_hold_every_document_in_order(spark, scratch, tokenizer_path, reference):
     rows = [(i * 7 % len(TEXTS), text, "x") for i, text in enumerate(TEXTS)] + [(3, "again", "x"), (None, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, part string")
