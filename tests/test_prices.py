@@ -42,13 +42,15 @@ def test_malformed_payloads_give_no_ticks(spark):
 
 
 def test_iso_forms_bad_elements_and_trailing_text(spark):
-    ticks = ['{"date": "2025-03-03T08:15+01:00", "value": 1}', "5", "null", '{"date": "2025-03-03T08:30:00.250+0100", "value": 2}',
+    ticks = ['{"date": "2025-03-03T08:15+01:00", "value": 1}', "5", "null", '"{"', "[{}]", '{"date": {"a": 1}, "value": 3}',
+             '{"date": "2025-03-03T07:55:00Z", "value": {"b": [2]}}', '{"date": "2025-03-03T08:30:00.250+0100", "value": 2}',
              '{"date": "2025-03-03T08:45:00", "value": 9}', '{"date": "2025-03-03T07:50:00Z", "value": 1e19}']
     text = '{"data": [' + ", ".join(ticks) + "]}"
     rows = [(1, "s", at(2025, 3, 4), text), (2, "s", at(2025, 3, 4), text + " x"), (3, "s", at(2025, 3, 4), text + "," + text)]
     got = sorted((t.payload_id, t.tick_ts.astimezone(UTC).strftime("%H:%M:%S.%f"), t.price)
                  for t in price_ticks(payloads(spark, rows)).collect())
-    assert got == [(1, "07:15:00.000000", 1.0), (1, "07:30:00.250000", 2.0), (1, "07:50:00.000000", 1e19)]
+    assert got == [(1, "07:15:00.000000", 1.0), (1, "07:30:00.250000", 2.0), (1, "07:50:00.000000", 1e19),
+                   (1, "07:55:00.000000", None)]
     assert prices.hourly(payloads(spark, rows)).first().price == (1e19 + 3) / 3
 
 
