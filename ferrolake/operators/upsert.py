@@ -168,27 +168,61 @@ def merge_ordered(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return joined.select(*out)
 
 
+def combine_ordered(parts: DataFrame, keys: Sequence[str], first_cols: Sequence[str],
+                    last_cols: Sequence[str]) -> DataFrame:
+    """The table that ``merge_ordered`` results, stored one after another, add up to."""
+    return parts.groupBy(*keys).agg(*[F.min_by(c, FIRST_ORDER).alias(c) for c in first_cols],
+                                    *[F.max_by(c, LAST_ORDER).alias(c) for c in last_cols])
+
+
+def changed_rows(merged: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct rows of ``merged`` that ``held`` lacks; nulls count as equal."""
+    return merged.subtract(held.select(*merged.columns))
+
+
+def merge_table(store, name: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Merge into the versioned table ``name`` of ``store`` and return it; a merge that never
+    deletes and changes no row writes no version."""
+    held = store.read(name)
+    merged = merge(held)
+    if held is not None and changed_rows(merged, held).isEmpty():
+        return held
+    return store.replace(name, merged)
+
+
+def _falls_in(partition: Column, values: Sequence[str | None]) -> Column:
+    value = partition.cast("string")
+    return F.when(value.isNull(), F.lit(None in values)).otherwise(value.isin([v for v in values if v is not None]))
+
+
 def merge_partitions(store, name: str, batch: DataFrame, partition: Column,
                      merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
     """Merge ``batch`` into the partitioned table ``name`` of ``store``, rewriting only
-    the partitions the batch touches; returns the whole table afterwards.
+    the partitions in which it changes a row; returns the whole table afterwards.
 
     ``partition`` is an expression over the table's columns that every key maps to a
     single value of (for example the day of a time key), and ``merge(current, batch)``
-    gives the new rows of the touched partitions.  The touched values are the distinct
-    partition values of the batch, a short list (the days of a load), which is all that
-    reaches the driver.
+    gives the new rows of the touched partitions, deleting none.  The touched values are the
+    distinct partition values of the batch, a short list (the days of a load), which is all
+    that reaches the driver.
     """
-    touched = [r[0] for r in batch.select(partition.cast("string").alias("_p")).distinct().collect()]
+    def values_in(rows: DataFrame) -> list[str | None]:
+        return [r[0] for r in rows.select(partition.cast("string").alias("_p")).distinct().collect()]
+
+    touched = values_in(batch)
+    held = store.read_partitions(name, touched)
+    if held is not None:
+        touched = values_in(changed_rows(merge(held, batch), held))
+        batch, held = batch.where(_falls_in(partition, touched)), store.read_partitions(name, touched)
     if touched:
-        store.write_partitions(name, merge(store.read_partitions(name, touched), batch), partition)
+        store.write_partitions(name, merge(held, batch), partition)
     return store.read_partitions(name)
 
 
 def upsert_partitions(store, name: str, batch: DataFrame, keys: Sequence[str], update_cols: Sequence[str],
                       order_by: Sequence[str | Column], columns: Sequence[str], partition: Column,
                       unique_order: bool = False) -> DataFrame:
-    """``upsert`` into a partitioned table, rewriting only the touched partitions."""
+    """``upsert`` into a partitioned table, rewriting only the partitions that change."""
     table = merge_partitions(store, name, batch, partition, lambda current, rows: upsert(
         current, rows, keys, update_cols, order_by, columns, unique_order))
     return table if table is not None else batch.sparkSession.createDataFrame([], batch.select(*columns).schema)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import time_attributes, time_key
-from ..operators.upsert import last_per_key, upsert, upsert_partitions
+from ..operators.upsert import last_per_key, merge_table, upsert, upsert_partitions
 from ..sources.tables import ORDER_COL, read_table, stored_order_key
 from ..store import TableStore
 from . import orders as order_plans
@@ -103,7 +103,7 @@ def run_load_dimensions(spark: SparkSession, data_dir: str, store: TableStore) -
             if rows.isEmpty():
                 log.warning("source %s is empty; %s left as it was", source, name)
             else:
-                store.replace(name, load_dimension(store.read(name), rows, key))
+                merge_table(store, name, lambda held: load_dimension(held, rows, key))
         except Exception as exc:  # a failed extract must not stop the other dimensions
             log.warning("loading %s failed: %s", name, exc)
         current = store.read(name)
@@ -218,7 +218,9 @@ def extend_time(target: DataFrame | None, keys: DataFrame) -> DataFrame:
 
 def add_time_keys(store: TableStore, keys: DataFrame, table: str = "time_dim") -> DataFrame:
     """Append the missing time rows to the store's time dimension; returns the rows added."""
-    return store.append(table, extend_time(store.read_batches(table), keys))
+    held = store.read_batches(table)
+    new = extend_time(held, keys)
+    return new if held is not None and new.isEmpty() else store.append(table, new)
 
 
 def time_dim_extend(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -295,6 +297,7 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
         batch = snapshot(read_table(spark, data_dir, "stock_ledger"), as_of).persist()
         if batch.isEmpty():
             log.warning("no stock row on or before %s; snapshot not written", as_of)
+            batch.unpersist()
             return
         upsert_partitions(store, "fact_stock", batch, SNAPSHOT_KEYS, SNAPSHOT_MEASURES, [F.lit(0)],
                           SNAPSHOT_COLUMNS, fact_partition("fact_stock"))

@@ -1,10 +1,10 @@
 """Structured Streaming versions of the recurring loads.
 
 Each stream reads landed Parquet files as they arrive, and ``foreachBatch`` merges a
-micro-batch into a table of a ``TableStore``: small sinks as versions numbered by the
-micro-batch id + 1 (a replayed micro-batch finds its version committed and writes
-nothing), the hourly price and production sinks by month, of which
-a micro-batch rewrites only those it touches.  A restart resumes from the checkpoint.
+micro-batch into a table of a ``TableStore``.  News and quotes append the rows that win
+within their micro-batch, and readers pick the winners among those; a replayed micro-batch
+finds its rows committed and writes nothing.  Hourly prices and production are stored by
+month, of which a micro-batch rewrites only those it changes.  A restart resumes from the checkpoint.
 Merges keep the ordering columns of the rows that set each value, so the final
 tables equal the batch jobs whatever the split into micro-batches, and merging a
 replayed micro-batch again changes nothing.  No watermark drops late rows: lateness is bounded only by
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import VIENNA, local_hour_key, utc_wall, wall_text
-from ..operators.upsert import FIRST_ORDER, LAST_ORDER, first_per_key, merge_ordered, merge_partitions
+from ..operators.upsert import (FIRST_ORDER, LAST_ORDER, combine_ordered, first_per_key, merge_ordered,
+                                merge_partitions)
 from ..plans import news as news_plans
 from ..plans import orders as order_plans
 from ..plans import prices as price_plans
@@ -54,11 +55,6 @@ def run_until_done(stream: DataFrame, handle: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _merge_into(store: TableStore, table: str, merged: Callable[[DataFrame | None], DataFrame], batch_id: int) -> None:
-    current = store.read(table)
-    store.replace(table, merged(current), version=batch_id + 1)
-
-
 # -- hourly prices ----------------------------------------------------------------------------
 HOURLY_TABLE = "stream_hourly_prices"
 
@@ -69,9 +65,10 @@ def hourly_prices_handler(store: TableStore):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = payload_hours(batch, empty_hours=False).select(
-            "series_id", "hour_start", "price", "fetched_at", "payload_id")
+            "series_id", "hour_start", "price", "fetched_at", "payload_id").persist()
         merge_partitions(store, HOURLY_TABLE, rows, month, lambda t, b: merge_ordered(
             t, b, ["series_id", "hour_start"], [], ["price"], ["fetched_at", "payload_id"]))
+        rows.unpersist()
     return handle
 
 
@@ -126,15 +123,15 @@ def stream_news_upsert(spark: SparkSession, source_dir: str, lexicon: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = news_plans.news_rows(batch, lex)
-        _merge_into(store, NEWS_TABLE, lambda t: merge_ordered(
-            t, rows, ["link"], ["title"], update, ["fetched_at", "doc_id", "position"]), batch_id)
+        store.append(NEWS_TABLE, merge_ordered(
+            None, rows, ["link"], ["title"], update, ["fetched_at", "doc_id", "position"]), batch_id)
 
     run_until_done(read_stream(spark, source_dir, "web_documents", file_glob, files_per_batch),
                    handle, f"{root}/checkpoints/news")
-    t = store.read(NEWS_TABLE)
+    t = store.read_batches(NEWS_TABLE)
     if t is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in news_plans.NEWS_COLUMNS))
-    return t.select(*news_plans.NEWS_COLUMNS)
+    return combine_ordered(t, ["link"], ["title"], update).select(*news_plans.NEWS_COLUMNS)
 
 
 # -- quotes -----------------------------------------------------------------------------------
@@ -147,15 +144,15 @@ def stream_quote_upsert(spark: SparkSession, source_dir: str, root: str, file_gl
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = quote_plans.stamped(embedded_quotes(batch))
-        _merge_into(store, QUOTE_TABLE, lambda t: merge_ordered(
-            t, rows, ["time_key", "material_name"], [], ["price", "unit"], ["fetched_at", "doc_id"]), batch_id)
+        store.append(QUOTE_TABLE, merge_ordered(
+            None, rows, ["time_key", "material_name"], [], ["price", "unit"], ["fetched_at", "doc_id"]), batch_id)
 
     run_until_done(read_stream(spark, source_dir, "web_documents", file_glob, files_per_batch),
                    handle, f"{root}/checkpoints/quotes")
-    t = store.read(QUOTE_TABLE)
+    t = store.read_batches(QUOTE_TABLE)
     if t is None:
         return spark.createDataFrame([], "time_key string, material_name string, price double, unit string")
-    return t.select(*quote_plans.MARKET_COLUMNS)
+    return combine_ordered(t, ["time_key", "material_name"], [], ["price", "unit"]).select(*quote_plans.MARKET_COLUMNS)
 
 
 # -- production -------------------------------------------------------------------------------
@@ -167,9 +164,10 @@ def stream_production_upsert(spark: SparkSession, source_dir: str, root: str, fi
     store = TableStore(spark, f"{root}/tables")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = production_batch(batch)
+        rows = production_batch(batch).persist()
         merge_partitions(store, PRODUCTION_TABLE, rows, F.substring("time_key", 1, 7), lambda t, b: merge_ordered(
             t, b, ["product_id", "machine_id", "time_key"], [], PRODUCTION_MEASURES, ["run_id"]))
+        rows.unpersist()
 
     run_until_done(read_stream(spark, source_dir, "production_runs", file_glob, files_per_batch),
                    handle, f"{root}/checkpoints/production")
