@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from ferrolake.llm import decontamination, mixing, quality, simhash, token_files
 from ferrolake.llm.queries import default_tokenizer
-from ferrolake.llm.storage import stored
-from ferrolake.session import fresh_dir
+from ferrolake.session import fresh_dir, stored
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

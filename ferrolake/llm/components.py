@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrolake.llm.storage import stored
+from ferrolake.session import stored
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrolake.llm.storage import stored
+from ferrolake.session import stored
 
 SHINGLE_WORDS = 5
 #: MinHash values per window.  A window holds an item's shingles beside those of at most a few others; at a quarter

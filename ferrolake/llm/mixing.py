@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrolake.llm.storage import running_total, stored
+from ferrolake.llm.storage import running_total
+from ferrolake.session import stored
 
 #: How often a document may be taken.
 PASSES = 3

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrolake.llm.components import connected_components
-from ferrolake.llm.storage import stored
+from ferrolake.session import stored
 
 #: Distances at which one half always differs in at most two bits and a middle value is equally far from both ends.
 DISTANCES = (2, 4)

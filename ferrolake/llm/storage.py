@@ -1,4 +1,4 @@
-"""Steps written once below the shared folder, and running totals over sorted rows."""
+"""Running totals over sorted rows."""
 
 from __future__ import annotations
 
@@ -10,18 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferrolake.session import fresh_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as a table below the shared folder and read it back.
-
-    Later steps then neither repeat the work nor depend on an executor's memory, and
-    Spark knows the table's size when it picks a join.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from ferrolake.session import stored
 
 
 def _sum_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

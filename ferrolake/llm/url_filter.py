@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrolake.llm.storage import stored
+from ferrolake.session import stored
 
 #: Parts of host names and paths that mark a page as unwanted.
 UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
