@@ -28,6 +28,13 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "thead": ({"caption", "tbody", "thead"}, {"table"}), "tbody": ({"thead", "tbody", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "caption"}, {"table"}), "body": ({"head"}, set()),
+    "table": ({"table"}, {"td", "th", "caption"}),
+}
+_SECTIONS = frozenset(("table", "thead", "tbody", "tfoot"))
+#: The elements that can hold each part of a table.
+TABLE_PARTS = {
+    "td": _SECTIONS | {"tr"}, "th": _SECTIONS | {"tr"}, "tr": _SECTIONS, "col": frozenset(("table", "colgroup")),
+    **dict.fromkeys(("caption", "colgroup", "thead", "tbody", "tfoot"), frozenset(("table",))),
 }
 _ENDS_PARAGRAPH = SPACED | frozenset("address article aside details div footer form header main nav section".split())
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
@@ -45,7 +52,11 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the element tree of a page, with implied end tags and stray ones ignored."""
+    """Builds the element tree of a page, with implied tags added and stray end tags ignored.
+
+    Rows and cells always lie directly in their table or section and row.  What a table holds
+    outside its cells and caption goes before the table, as in browsers.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -64,14 +75,41 @@ class TreeBuilder(HTMLParser):
             if self.open[at].tag in limits:
                 return
 
+    def _enter_table_part(self, tag: str) -> None:
+        """Close all that lies between a part of a table and its holder, and open a missing row."""
+        for at in range(len(self.open) - 1, 0, -1):
+            holder = self.open[at].tag
+            if holder in HIDDEN:
+                return
+            if holder in TABLE_PARTS[tag]:
+                del self.open[at + 1:]
+                if tag in ("td", "th") and holder != "tr":
+                    row = Node("tr", {})
+                    self.open[-1].children.append(row)
+                    self.open.append(row)
+                return
+
+    def _add(self, item: Node | str) -> None:
+        fits = item.isspace() if isinstance(item, str) else item.tag in TABLE_PARTS or item.tag in HIDDEN
+        if not fits:
+            at = len(self.open) - 1
+            while self.open[at].tag in ("tr", "thead", "tbody", "tfoot", "colgroup"):
+                at -= 1
+            if self.open[at].tag == "table":
+                self.open[at - 1].children.insert(-1, item)  # an open table is the last child
+                return
+        self.open[-1].children.append(item)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
         if self.open[-1].tag == "head" and tag not in HIDDEN | VOID:
             self.open.pop()  # content that the head can't hold begins the body
         self._close_implied(tag)
+        if tag in TABLE_PARTS:
+            self._enter_table_part(tag)
         node = Node(tag, dict(attrs))
-        self.open[-1].children.append(node)
+        self._add(node)
         if tag not in VOID:
             self.open.append(node)
 
@@ -87,7 +125,7 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        self._add(data)
 
 
 class Layout:

@@ -22,6 +22,22 @@ def test_render(html, text):
     assert render(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<table><thead><th>Name<th>N</thead><tr><td>a<td>1</table>", "Name | N\na    | 1"),
+    ("<table><tr><td>a</td></tr><td>b</td><td>c</td><tr><td>d</table>", "a\nb | c\nd"),
+    ("<table><tr><td>a<tr><form><td>b</td><td>c</td></form></tr></table>", "a\nb | c"),
+    ("<table><form><tr><td>a</td></tr></form><div><tr><td>b</div></table>", "a\nb"),
+    ("<table><colgroup><col><tr><td>a<tfoot><tr><td>z<tbody><td>b</table>", "a\nz\nb"),
+    ("x <table>one <tr><b>two</b><td>a</td> three</tr><p>four</table>five", "x one two three\n\nfour\n\na\n\nfive"),
+    ("<table><tr><td>a<table><td>in</table>b</td>out</table>", "out\n\na in b"),
+    ("<table><tr><td>a</td></tr><table><tr><td>b</table>", "a\n\nb"),
+    ("<table><tr><template><td>no</td></template><td>a</table>", "a"),
+    ("<table><caption>c<td>a</table>", "c\na"), ("<table>only text</table>", "only text"), ("<td>a</td>", "a"),
+])
+def test_all_text_of_irregular_tables_is_kept(html, text):
+    assert render(html) == text
+
+
 def test_deep_nesting_and_long_text():
     assert render("<div>" * 20_000 + "x") == "x"
     assert render("<p>" + "word " * 200_000) == ("word " * 200_000).strip()
