@@ -2,7 +2,8 @@
 
 The paths of a host form a tree.  From the top, segment values that are rare under their
 parent (ids, slugs, dates) become a wildcard, and so do branches whose share of bad pages
-doesn't differ from that of their siblings.  What stays apart is a template.  A template is
+doesn't differ from that of their siblings.  A branch is followed for as long as it has enough
+pages to split, good and bad ones among them.  What stays apart is a template.  A template is
 rejected if the smoothed share of good pages among its labelled ones is too low.
 """
 
@@ -18,8 +19,6 @@ from ferrolake.session import stored
 
 #: Parts of host names and paths that mark a page as unwanted.
 UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
-#: Segments that a template tells apart; what follows is one wildcard.
-LEVELS = 3
 #: Pages that a segment value needs to be more than a wildcard.
 MIN_PAGES = 5
 #: How many standard errors two shares of bad pages lie apart before their branches stay apart.
@@ -78,16 +77,25 @@ def path_templates(urls: DataFrame) -> DataFrame:
     carried = urls.columns
     segments = F.array_remove(F.split("path", "/"), "")
     rows = urls.withColumns({"segments": segments, "template": F.lit("")})
-    for level in range(LEVELS):
-        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        literal = stored(_literal_branches(rows, "segment"), "branches")
-        name = F.when(F.col("literal"), F.col("segment")).otherwise("*")
-        rows = rows.join(literal, ["host", "template", "segment"], "left").select(
-            *carried, "segments",
-            F.when(F.col("segment").isNull(), F.col("template"))
-            .otherwise(F.concat("template", F.lit("/"), name)).alias("template"))
-    rows = rows.withColumn("template", F.when(F.size("segments") > LEVELS, F.concat("template", F.lit("/**")))
-                           .otherwise(F.col("template")))
+    done: list[DataFrame] = []
+    level, splits = 0, True
+    while splits:
+        deeper = F.size("segments") > level
+        branches = stored(rows.groupBy("host", "template").agg(
+            ((F.count_if(deeper) >= MIN_PAGES) & (F.count_if(deeper & F.col("bad")) > 0)
+             & (F.count_if(deeper & ~F.col("bad")) > 0)).alias("splits")), "branches")
+        rows = rows.join(branches, ["host", "template"])
+        rest = F.repeat(F.lit("/*"), F.size("segments") - level)
+        done.append(rows.where(~(deeper & F.col("splits"))).select(*carried, F.concat("template", rest).alias("template")))
+        splits = not branches.where("splits").isEmpty()
+        if splits:
+            rows = rows.where(deeper & F.col("splits")).withColumn("segment", F.get("segments", F.lit(level)))
+            literal = stored(_literal_branches(rows, "segment"), "literal-branches")
+            name = F.when(F.col("literal"), F.col("segment")).otherwise("*")
+            rows = stored(rows.join(literal, ["host", "template", "segment"], "left").select(
+                *carried, "segments", F.concat("template", F.lit("/"), name).alias("template")), "followed-urls")
+            level += 1
+    rows = reduce(DataFrame.unionByName, done)
     good = F.count("bad") - F.count_if("bad")
     purity = stored(rows.groupBy("host", "template").agg(
         ((good + PRIOR_PAGES * PRIOR_GOOD) / (F.count("bad") + PRIOR_PAGES)).alias("purity")), "purity")

@@ -45,3 +45,12 @@ def test_templates_generalise_and_separate(spark):
     assert got["http://a.example/deals/plain"]["template"] == "/deals/*"
     assert got["http://a.example/deals/plain"]["verdict"] == got["http://free-bets.example/3/3"]["verdict"] == "block"
     assert filter_urls(pages.limit(0), RULES).count() == 0
+
+
+@pytest.mark.parametrize(("good", "bad"), [(100, 30), (30, 100)])
+def test_branches_that_differ_deep_in_the_path_are_told_apart(spark, good, bad):
+    urls = [f"http://a.example/a/b/c/d/docs/{i}/x" for i in range(good)]
+    urls += [f"http://a.example/a/b/c/d/casino/{i}" for i in range(bad)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {(r["template"], r["verdict"]) for r in filter_urls(pages, ()).collect()}
+    assert got == {("/a/b/c/d/docs/*/*", "allow"), ("/a/b/c/d/casino/*", "block")}
