@@ -23,8 +23,10 @@ UNWANTED_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
 MIN_PAGES = 5
 #: How many standard errors two shares of bad pages lie apart before their branches stay apart.
 APART = 3.0
-#: Smoothing: so many labelled pages with this share of good ones are added to each template.
-PRIOR_PAGES, PRIOR_GOOD = 2.0, 0.9
+#: Smoothing: so many labelled pages with the parent's share of good ones are added to each branch and template.
+PRIOR_PAGES = 2.0
+#: Share of good pages on a host without labelled ones.
+PRIOR_GOOD = 0.9
 MIN_PURITY = 0.5
 
 Rule = tuple[str, str]
@@ -68,37 +70,48 @@ def _literal_branches(rows: DataFrame, segment: str) -> DataFrame:
             .select("host", "template", segment, F.lit(True).alias("literal")))
 
 
+def _smoothed_share() -> Column:
+    """Share of good pages in a group of labelled pages, drawn towards the column parent_share."""
+    good = F.count("bad") - F.count_if("bad")
+    return (good + PRIOR_PAGES * F.max("parent_share")) / (F.count("bad") + PRIOR_PAGES)
+
+
 def path_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` and ``purity`` to rows with host, path and ``bad`` (null: not labelled).
 
     Templates look like ``/news/*``.  Purity is the smoothed share of good pages among the
-    labelled pages of the template on its host.
+    labelled pages of the template on its host.  Few pages say little, so the share is drawn
+    towards that of the branch the template belongs to, and so on up to the host, whose own
+    share counts as it is: a host with only bad pages gets no credit.
     """
     carried = urls.columns
     segments = F.array_remove(F.split("path", "/"), "")
-    rows = urls.withColumns({"segments": segments, "template": F.lit("")})
+    rows = urls.withColumns({"segments": segments, "template": F.lit(""), "parent_share": F.lit(None).cast("double")})
+    host_share = F.try_divide(F.count("bad") - F.count_if("bad"), F.count("bad"))
     done: list[DataFrame] = []
     level, splits = 0, True
     while splits:
         deeper = F.size("segments") > level
+        share = _smoothed_share() if level else F.coalesce(host_share, F.lit(PRIOR_GOOD))
         branches = stored(rows.groupBy("host", "template").agg(
+            share.alias("share"),
             ((F.count_if(deeper) >= MIN_PAGES) & (F.count_if(deeper & F.col("bad")) > 0)
              & (F.count_if(deeper & ~F.col("bad")) > 0)).alias("splits")), "branches")
-        rows = rows.join(branches, ["host", "template"])
+        rows = rows.drop("parent_share").join(branches, ["host", "template"]).withColumnRenamed("share", "parent_share")
         rest = F.repeat(F.lit("/*"), F.size("segments") - level)
-        done.append(rows.where(~(deeper & F.col("splits"))).select(*carried, F.concat("template", rest).alias("template")))
+        done.append(rows.where(~(deeper & F.col("splits"))).select(
+            *carried, "parent_share", F.concat("template", rest).alias("template")))
         splits = not branches.where("splits").isEmpty()
         if splits:
             rows = rows.where(deeper & F.col("splits")).withColumn("segment", F.get("segments", F.lit(level)))
             literal = stored(_literal_branches(rows, "segment"), "literal-branches")
             name = F.when(F.col("literal"), F.col("segment")).otherwise("*")
             rows = stored(rows.join(literal, ["host", "template", "segment"], "left").select(
-                *carried, "segments", F.concat("template", F.lit("/"), name).alias("template")), "followed-urls")
+                *carried, "segments", "parent_share", F.concat("template", F.lit("/"), name).alias("template")),
+                "followed-urls")
             level += 1
     rows = reduce(DataFrame.unionByName, done)
-    good = F.count("bad") - F.count_if("bad")
-    purity = stored(rows.groupBy("host", "template").agg(
-        ((good + PRIOR_PAGES * PRIOR_GOOD) / (F.count("bad") + PRIOR_PAGES)).alias("purity")), "purity")
+    purity = stored(rows.groupBy("host", "template").agg(_smoothed_share().alias("purity")), "purity")
     return rows.join(purity, ["host", "template"]).select(*carried, "template", "purity")
 
 
@@ -115,6 +128,6 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str]
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
         {"rule": matching_rule(rules, 1), "decided": matching_rule(rules, 0)})
     labelled = judged.withColumn("bad", unwanted_word)
-    by_template = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
+    by_template = F.when((F.col("purity") < MIN_PURITY) & (F.concat("host", "path") != ""), "block").otherwise("allow")
     return path_templates(labelled).select(
         "page_id", "host", "path", "rule", F.coalesce("decided", by_template).alias("verdict"), "template", "purity")

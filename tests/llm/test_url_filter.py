@@ -54,3 +54,14 @@ def test_branches_that_differ_deep_in_the_path_are_told_apart(spark, good, bad):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
     got = {(r["template"], r["verdict"]) for r in filter_urls(pages, ()).collect()}
     assert got == {("/a/b/c/d/docs/*/*", "allow"), ("/a/b/c/d/casino/*", "block")}
+
+
+def test_templates_with_one_page_follow_their_host(spark):
+    blocked = ["http://casino.example/", "http://bets.example", "http://one.example/pills/x", "http://mostly.example/"]
+    allowed = ["http://b.example/a/b/c/ads", "http://b.example", "http://single.example/x", None, "casino"]
+    others = [f"http://casino.example/{i}" for i in range(9)] + [f"http://b.example/{i}" for i in range(40)]
+    others += [f"http://mostly.example/spam/{i}" for i in range(20)] + [f"http:///spam/{i}" for i in range(20)]
+    urls = blocked + allowed + others
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {urls[r["page_id"]]: r["verdict"] for r in filter_urls(pages, ()).collect()}
+    assert {url for url in blocked + allowed if got[url] == "block"} == set(blocked)
