@@ -26,7 +26,11 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+_HEX_EITHER_CASE = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}")
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([^-]+)-----END \1PRIVATE KEY-----")
+#: Escapes of JSON and source strings inside armour, and the joints between the strings of one key.
+_ESCAPE = re.compile(r"(?<!\\)\\+(?:u00([0-9A-Fa-f]{2})|[nrt]|(?=[\s/]))")
+_JOINT = re.compile(r"""["'`]\s*(?:[+.,&]\s*)?["'`]""")
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{40,}={0,2}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 #: No pattern for encoded material or long ids can match inside a shorter run of visible characters.
@@ -84,6 +88,11 @@ def _unbase64(text: str) -> bytes:
         return b""
 
 
+def _unescape(text: str) -> str:
+    """Armoured text as it was before it was written into strings, without escaped line breaks."""
+    return _JOINT.sub("", _ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else "", text))
+
+
 def _is_signed_token(header: str, payload: str) -> bool:
     try:
         head = json.loads(_unbase64(header))
@@ -101,18 +110,21 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     if any(word in low for word in _ASSIGN_WORDS):
         found += [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "-----BEGIN " in text:
-        found += [("key", m.start(), m.end()) for m in _ARMOUR.finditer(text) if is_private_key(_unbase64(m[2]))]
+        found += [("key", m.start(), m.end()) for m in _ARMOUR.finditer(text)
+                  if is_private_key(_unbase64(_unescape(m[2])))]
     if max(map(len, text.split()), default=0) >= _SHORTEST_RUN:
         if "AKIA" in text:
             found += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
-        for m in _HEX.finditer(text):
-            found.append(("hex", m.start(), m.end()))
-            if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-                found.append(("key", m.start(), m.end()))
+        runs = {m.span() for m in _HEX.finditer(text)}
+        found += [("hex", a, b) for a, b in runs]
+        runs.update(m.span() for m in _HEX_EITHER_CASE.finditer(text))
+        found += [("key", a, b) for a, b in runs if (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))]
         armoured = [(a, b) for kind, a, b in found if kind == "key"]
         for m in _ENCODED.finditer(text):
-            if is_private_key(_unbase64(m[0])) and not any(a <= m.start() < b for a, b in armoured):
-                found.append(("key", m.start(), m.end()))
+            escaped = m[0][0] in "nrt" and text[m.start() - 1:m.start()] == "\\"  # the end of a line break
+            start = m.start() + escaped
+            if is_private_key(_unbase64(text[start:m.end()])) and not any(a <= start < b for a, b in armoured):
+                found.append(("key", start, m.end()))
         if "eyJ" in text:
             found += [("jwt", m.start(), m.end()) for m in _SIGNED.finditer(text) if _is_signed_token(m[1], m[2])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
