@@ -71,6 +71,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item."""
-    hit = stored(contained_items(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that contain no benchmark item.  Rows without an id are told apart by their text."""
+    key = F.coalesce(F.concat(F.lit("id "), docs["doc_id"].cast("string")),
+                     F.concat(F.lit("text "), F.xxhash64(docs["text"]).cast("string")))
+    found = contained_items(docs.select(key.alias("doc_id"), "text"), benchmark)
+    hit = stored(found.select(F.col("doc_id").alias("document")).distinct(), "contaminated")
+    return docs.join(hit, key == hit["document"], "left_anti")

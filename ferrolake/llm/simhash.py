@@ -159,6 +159,18 @@ def near_fingerprints(prints: DataFrame, distance: int = 4, file_limit: int = FI
     return compared.where("NOT crowded").select("a", "b").union(_links_in_crowded_files(crowded, distance))
 
 
+def _components(docs: DataFrame, width: int, distance: int) -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``root``, a fingerprint that stands for the component."""
+    prints = stored(fingerprints(docs, width), "fingerprints")
+    groups = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
+    roots = connected_components(near_fingerprints(groups, distance))
+    linked = groups.join(roots.select(F.col("id").alias("fp"), "root"), "fp", "left").withColumn(
+        "root", F.coalesce("root", "fp"))
+    lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(linked.join(lowest, "root").select("fp", "component_id", "root"), "fp").select(
+        "doc_id", "text_hash", "fp", "component_id", "root")
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
     """One row (doc_id, text_hash, fp, component_id) per row of ``docs`` (doc_id, text, ...).
 
@@ -167,27 +179,21 @@ def near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataF
     linked like others.  Rows with a null doc_id take part; a component of only such rows has
     a null component_id.
     """
-    prints = stored(fingerprints(docs, width), "fingerprints")
-    groups = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
-    roots = connected_components(near_fingerprints(groups, distance))
-    linked = groups.join(roots.select(F.col("id").alias("fp"), "root"), "fp", "left").withColumn(
-        "root", F.coalesce("root", "fp"))
-    lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(linked.join(lowest, "root").select("fp", "component_id"), "fp").select(
-        "doc_id", "text_hash", "fp", "component_id")
+    return _components(docs, width, distance).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
     """One row of ``docs`` per group of near duplicates: one with the group's smallest doc_id.
 
-    A group in which no row has a doc_id keeps one row of each different text.
+    Rows without a doc_id come last; of a group of only such rows, one stays.
     """
     key = ["doc_id", "text_hash"]
-    grouped = stored(near_duplicates(docs, width, distance), "near-duplicates")
-    chosen = grouped.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("chosen"))
-    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("text_hash").eqNullSafe(F.col("chosen"))
-    later = stored(grouped.where("component_id IS NOT NULL").join(chosen, "component_id").where(~stays)
-                   .select(*key).distinct(), "later-copies")
+    grouped = stored(_components(docs, width, distance).select(*key, "root"), "near-duplicates")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), *key)
+    chosen = grouped.groupBy("root").agg(F.min(row).alias("chosen"))
+    stays = (F.col("doc_id").eqNullSafe(F.col("chosen.doc_id"))
+             & F.col("text_hash").eqNullSafe(F.col("chosen.text_hash")))
+    later = stored(grouped.join(chosen, "root").where(~stays).select(*key).distinct(), "later-copies")
     repeated = stored(grouped.groupBy(*key).count().where("count > 1").select(*key), "repeated-rows")
 
     def same(other: DataFrame) -> Column:

@@ -42,6 +42,8 @@ def test_documents_without_items_stay_as_they_are(spark):
     docs = spark.createDataFrame([(1, f"x {item} y", "a"), (2, "clean text", "b"), (2, "clean text", "b"), (3, None, None),
                                   (None, item, "c")], "doc_id bigint, text string, item_id string")
     benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
-    assert sorted(str(r["doc_id"]) for r in remove_contaminated(docs, benchmark).collect()) == ["2", "2", "3", "None"]
+    assert sorted(str(r["doc_id"]) for r in remove_contaminated(docs, benchmark).collect()) == ["2", "2", "3"]
+    clean = docs.union(spark.createDataFrame([(None, "clean text", "d"), (None, None, "e")], docs.schema))
+    assert sorted(str(r["doc_id"]) for r in remove_contaminated(clean, benchmark).collect()) == ["2", "2", "3", "None", "None"]
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 5
     assert remove_contaminated(docs.limit(0), benchmark).columns == docs.columns

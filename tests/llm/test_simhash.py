@@ -94,3 +94,10 @@ def test_one_row_of_each_group_stays(spark):
     groups = {r["component_id"] for r in near_duplicates(docs).collect()}
     assert sorted(map(str, ids)) == sorted(map(str, groups))
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_of_several_near_duplicates_without_ids_stays(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, words), (None, words.upper()), (None, words + " "), (None, words), (None, "other words are here")],
+                                 "doc_id bigint, text string")
+    assert sorted(r["text"].lower().strip() for r in drop_near_duplicates(docs).collect()) == ["other words are here", words]
