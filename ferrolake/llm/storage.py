@@ -1,4 +1,4 @@
-"""Running totals over sorted rows."""
+"""Running totals over sorted rows, and groups of texts that fit in memory."""
 
 from __future__ import annotations
 
@@ -36,3 +36,17 @@ def running_total(df: DataFrame, order: list[str], label: str) -> DataFrame:
               .select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before")))
     return (summed.join(before, "part")
             .withColumn("running", F.col("running") + F.col("before")).drop("part", "before"))
+
+
+def text_groups(texts: pa.Array, most_chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of a bounded total length (a longer text stands alone), with their first position."""
+    start, group, chars = 0, [], 0
+    for i, text in enumerate(texts):
+        text = text.as_py() or ""
+        if group and chars + len(text) > most_chars:
+            yield start, group
+            start, group, chars = i, [], 0
+        group.append(text)
+        chars += len(text)
+    if group:
+        yield start, group
