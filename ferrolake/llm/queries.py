@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrolake.llm import decontamination, html_text, language_id, mixing, quality, secrets, simhash, token_files
-from ferrolake.llm import url_filter
+from ferrolake.llm import decontamination, html_text, language_id, mixing, packing, quality, secrets, simhash
+from ferrolake.llm import token_files, url_filter
 from ferrolake.session import fresh_dir
 
 #: Editorial rules of the crawl.
@@ -94,3 +94,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, with its source's size and target."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, cut where too long, in sequences of 2048 ids, with a checksum of its ids."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), default_tokenizer())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
