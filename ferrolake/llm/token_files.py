@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolake.llm import simple8b
+from ferrolake.llm.storage import text_groups
 
 #: A block is closed by the first document that brings it to this many ids.
 BLOCK_IDS = 1 << 16
+#: Characters of text that a task encodes at a time; a longer text is encoded alone.
+GROUP_CHARS = 2_000_000
 #: Pieces of text whose ids a Python worker remembers; beyond it, the most used half stays.
 KEPT_PIECES = 500_000
 
@@ -40,7 +43,7 @@ class PieceEncoder:
 
     A space between two visible characters always starts a new pre-token of a byte-level
     tokenizer.  Cutting there and joining the ids of the pieces gives the ids of the whole text.
-    Texts with wider gaps are encoded whole.
+    Texts with wider gaps or names of special tokens are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,7 +51,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names within a text are ordinary text
+        #: Names such as <|endoftext|> have ids of their own; texts that hold one are encoded whole.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():  # a byte-level token is written with one character per byte
@@ -91,7 +95,11 @@ class PieceEncoder:
         """The ids of each text."""
         if len(self.numbers) > KEPT_PIECES:
             self._forget_rare()
-        wide = pc.match_substring_regex(pa.array(texts, pa.large_string()), _WIDE).to_pylist()
+        given = pa.array(texts, pa.large_string())
+        wide = pc.match_substring_regex(given, _WIDE)
+        for name in self.special:
+            wide = pc.or_(wide, pc.match_substring(given, name))
+        wide = wide.to_pylist()
         marked = pa.array(["\n" if w else "\n" + t for t, w in zip(texts, wide, strict=True)], pa.large_string())
         pieces = pc.split_pattern(marked, " ")
         distinct = pieces.flatten().dictionary_encode()
@@ -115,25 +123,11 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
+def shared_encoder(tokenizer_json: str) -> PieceEncoder:
     """The encoder of this Python worker; later tasks find the pieces of earlier ones."""
     return PieceEncoder(tokenizer_json)
 
 
-def _groups(texts: pa.Array, most_chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of a bounded total length (a longer text stands alone), with their first position."""
-    start, group, chars = 0, [], 0
-    for i, text in enumerate(texts):
-        text = text.as_py() or ""
-        if group and chars + len(text) > most_chars:
-            yield start, group
-            start, group, chars = i, [], 0
-        group.append(text)
-        chars += len(text)
-    if group:
-        yield start, group
-
-
 def _block(part: int, before: int, docs: list, lengths: list[int], ids: np.ndarray) -> pa.RecordBatch:
     words, escaped = simple8b.encode(ids)
     values = [part, before, docs, lengths, len(ids), words.astype("<u8").tobytes(), escaped.astype("<u8").tobytes()]
@@ -153,11 +147,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = shared_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         doc_ids, lengths, held, size = [], [], [], 0
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
-            for start, texts in _groups(batch.column("text")):
+            for start, texts in text_groups(batch.column("text"), GROUP_CHARS):
                 for key, ids in zip(keys[start:start + len(texts)], encoder.encode(texts), strict=True):
                     held += [ids, np.array([end_id], np.uint32)]
                     doc_ids.append(key)

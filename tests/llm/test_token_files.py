@@ -27,7 +27,6 @@ def reference(tokenizer_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -51,6 +50,14 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer_path, reference, texts):
     assert [ids.tolist() for ids in encoder.encode(texts)] == [*map(reference, texts)]
 
 
+def test_special_names_have_their_own_id(tokenizer_path, reference):
+    encoder = PieceEncoder(open(tokenizer_path, encoding="utf-8").read())
+    texts = ["a<|endoftext|> b c", "a <|endoftext|> b", "<|endoftext|>", "plain words"]
+    found = [ids.tolist() for ids in encoder.encode(texts)]
+    assert found == [*map(reference, texts)]
+    assert [50256 in ids for ids in found] == [True, True, True, False]
+
+
 def test_forgetting_changes_no_ids(tokenizer_path, reference, monkeypatch):
     monkeypatch.setattr("ferrolake.llm.token_files.KEPT_PIECES", 6)
     encoder = PieceEncoder(open(tokenizer_path, encoding="utf-8").read())
