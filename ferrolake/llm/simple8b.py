@@ -16,10 +16,34 @@ ESCAPE = 15
 _COUNTS = np.array([n for n, _ in LAYOUTS] + [0, 1], np.int64)
 
 
+_LIMITS = np.array([1 << bits for _, bits in LAYOUTS], np.uint64)
+#: The first layout wide enough, for every id of up to 17 bits.
+_NEEDED = np.searchsorted(_LIMITS, np.arange(1 << 17, dtype=np.uint64), side="right").astype(np.uint8)
+
+
 def _widths(ids: np.ndarray) -> np.ndarray:
-    """Bits that each id needs, as far as the layouts tell them apart."""
-    limits = np.array([1 << bits for _, bits in LAYOUTS], np.uint64)
-    return np.searchsorted(limits, ids, side="right").astype(np.uint8)
+    """The first layout that is wide enough for each id."""
+    if int(ids.max()) < len(_NEEDED):
+        return _NEEDED[ids]
+    return np.searchsorted(_LIMITS, ids, side="right").astype(np.uint8)
+
+
+def _word_starts(step: np.ndarray) -> np.ndarray:
+    """The positions reached from 0 by stepping on by each position's own step."""
+    n = len(step)
+    following = np.minimum(np.arange(n + 1) + np.append(step, 0), n)
+    far = following
+    for _ in range(4):
+        far = far[far]  # 2, 4, 8, 16 steps at once
+    far, at, row = memoryview(far), 0, []
+    while at < n:
+        row.append(at)
+        at = far[at]
+    rows = [np.array(row, np.int64)]
+    while len(rows) < 16:
+        rows.append(following[rows[-1]])
+    starts = np.stack(rows, 1).ravel()
+    return starts[:np.searchsorted(starts, n)]
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,13 +62,9 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for s in range(len(LAYOUTS) - 1, -1, -1):
         count = LAYOUTS[s][0]
         k = 1 << (count.bit_length() - 1)
-        most = np.maximum(longest[k][:n], longest[k][count - k:count - k + n])
-        layout[most <= s] = s
-    step, at, starts = _COUNTS[layout].tolist(), 0, []
-    while at < n:
-        starts.append(at)
-        at += step[at]
-    starts = np.array(starts, np.int64)
+        too_wide = np.maximum(longest[k][:n], longest[k][count - k:count - k + n]) > s
+        layout = np.minimum(layout, too_wide * np.uint8(ESCAPE) + np.uint8(s))
+    starts = _word_starts(_COUNTS[layout])
     chosen = layout[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     padded = np.concatenate([ids, np.zeros(60, np.uint64)])

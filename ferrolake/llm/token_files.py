@@ -26,7 +26,7 @@ from ferrolake.llm.storage import text_groups
 #: A block is closed by the first document that brings it to this many ids.
 BLOCK_IDS = 1 << 16
 #: Characters of text that a task encodes at a time; a longer text is encoded alone.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 8_000_000
 #: Pieces of text whose ids a Python worker remembers; beyond it, the most used half stays.
 KEPT_PIECES = 500_000
 
@@ -36,6 +36,9 @@ BLOCKS = ("part int, before bigint, doc_ids array<bigint>, lengths array<int>, n
 
 #: A space beside other white space.
 _WIDE = r" [\s\p{Z}\x{85}\x0B]|[\s\p{Z}\x{85}\x0B] "
+#: Pre-tokens also end where a line of visible characters does, and before a mark that follows a letter.
+#: Cutting there too leaves fewer distinct pieces; a line end at a piece's start says that no space came before it.
+_EDGES = ((r"([^\s\p{Z}\x{85}\x0B])\n([^\s\p{Z}\x{85}\x0B])", "\\1 \n\n \n\\2"), (r"(\pL)([.,;:?!])", "\\1 \n\\2"))
 
 
 class PieceEncoder:
@@ -101,6 +104,8 @@ class PieceEncoder:
             wide = pc.or_(wide, pc.match_substring(given, name))
         wide = wide.to_pylist()
         marked = pa.array(["\n" if w else "\n" + t for t, w in zip(texts, wide, strict=True)], pa.large_string())
+        for edge, cut in _EDGES:
+            marked = pc.replace_substring_regex(marked, edge, cut)
         pieces = pc.split_pattern(marked, " ")
         distinct = pieces.flatten().dictionary_encode()
         here = distinct.dictionary.to_pylist()
