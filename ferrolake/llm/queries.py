@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ferrolake.llm import decontamination, html_text, language_id, mixing, packing, quality, secrets, simhash
 from ferrolake.llm import token_files, url_filter
-from ferrolake.session import fresh_dir
+from ferrolake.session import fresh_dir, stored
 
 #: Editorial rules of the crawl.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -99,4 +99,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document, cut where too long, in sequences of 2048 ids, with a checksum of its ids."""
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), default_tokenizer())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    # stored first, so that numbering the pieces needs no second Python worker beside the one that tokenises
+    return packing.pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))

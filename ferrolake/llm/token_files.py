@@ -26,7 +26,7 @@ from ferrolake.llm.storage import text_groups
 #: A block is closed by the first document that brings it to this many ids.
 BLOCK_IDS = 1 << 16
 #: Characters of text that a task encodes at a time; a longer text is encoded alone.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 4_000_000
 #: Pieces of text whose ids a Python worker remembers; beyond it, the most used half stays.
 KEPT_PIECES = 500_000
 
