@@ -37,6 +37,12 @@ def load_facts(spark: SparkSession, data_dir: str, warehouse_root: str | None =
     return warehouse.run_load_facts(spark, data_dir, _store(spark, warehouse_root, "warehouse"), as_of)
 
 
+def stock_snapshot_backfill(spark: SparkSession, data_dir: str, warehouse_root: str | None = None,
+                            first: dt.date = dt.date(2024, 1, 1), last: dt.date = AS_OF) -> DataFrame:
+    """Daily stock snapshots of a range of days, after missed runs; returns the fact's rows of those days."""
+    return warehouse.backfill_snapshots(spark, data_dir, _store(spark, warehouse_root, "warehouse"), first, last)
+
+
 def bom_bridge_reload(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Atomic full reload of the product-to-material bridge; returns the bridge."""
     return warehouse.reload_bom_bridge(spark, data_dir, _store(spark, warehouse_root, "warehouse"))

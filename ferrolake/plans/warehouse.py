@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import time_attributes, time_key
@@ -193,6 +193,23 @@ def inventory_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     return snapshot(read_table(spark, data_dir, "stock_ledger"), as_of)
 
 
+def snapshots(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The ``snapshot`` of every day from ``first`` to ``last``, in one pass over the ledger.
+
+    Each material's rows are first reduced to the last one of every day; all days before
+    ``first`` count as one.  A row is valid until the day before the material's next row, so
+    what is ordered per material is at most one row for each day of the range.
+    """
+    rows = ledger.where(F.col("stock_date") <= F.lit(last)).withColumn(
+        "_from", F.greatest("stock_date", F.lit(first)))
+    daily = last_per_key(rows, ["material_id", "_from"], ["stock_date", "ledger_id"], ["quantity", "min_quantity"])
+    following = F.lead("_from").over(Window.partitionBy("material_id").orderBy("_from"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last))
+    return daily.withColumn("_until", until).select(
+        "material_id", "quantity", "min_quantity", F.explode(F.sequence("_from", "_until")).alias("_day")).select(
+        time_key("_day", "day").alias("time_key"), "material_id", "quantity", "min_quantity")
+
+
 SNAPSHOT_KEYS = ["time_key", "material_id"]
 SNAPSHOT_MEASURES = ["quantity", "min_quantity"]
 
@@ -201,6 +218,32 @@ def load_snapshot(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return upsert(target, batch, SNAPSHOT_KEYS, SNAPSHOT_MEASURES, [F.lit(0)], SNAPSHOT_COLUMNS)
 
 
+def write_snapshots(store: TableStore, rows: DataFrame) -> None:
+    """Upsert snapshot rows into the stock fact, and add their time keys to the time dimension."""
+    batch = rows.persist()
+    if batch.isEmpty():
+        log.warning("no stock row in time for the snapshot; nothing written")
+    else:
+        upsert_partitions(store, "fact_stock", batch, SNAPSHOT_KEYS, SNAPSHOT_MEASURES, [F.lit(0)],
+                          SNAPSHOT_COLUMNS, fact_partition("fact_stock"))
+        add_time_keys(store, batch.select("time_key"))
+    batch.unpersist()
+
+
+def backfill_snapshots(spark: SparkSession, data_dir: str, store: TableStore, first: dt.date,
+                       last: dt.date) -> DataFrame:
+    """Write the snapshots that missed runs left out, and return the fact's rows of those days.
+
+    Days outside the range stay as they are, and a second run changes nothing."""
+    write_snapshots(store, snapshots(read_table(spark, data_dir, "stock_ledger"), first, last))
+    fact = store.read_partitions("fact_stock")
+    if fact is None:
+        return spark.createDataFrame([], "time_key string, material_id bigint, quantity decimal(18,4), "
+                                         "min_quantity decimal(18,4)")
+    days = [time_key(F.lit(day), "day") for day in (first, last)]
+    return fact.where(F.col("time_key").between(*days)).select(*SNAPSHOT_COLUMNS)
+
+
 # -- time dimension ---------------------------------------------------------------------------
 def time_rows(keys: DataFrame) -> DataFrame:
     """Time-dimension rows for distinct keys (column ``time_key``)."""
@@ -294,15 +337,7 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
         batch.unpersist()
 
     def stock():
-        batch = snapshot(read_table(spark, data_dir, "stock_ledger"), as_of).persist()
-        if batch.isEmpty():
-            log.warning("no stock row on or before %s; snapshot not written", as_of)
-            batch.unpersist()
-            return
-        upsert_partitions(store, "fact_stock", batch, SNAPSHOT_KEYS, SNAPSHOT_MEASURES, [F.lit(0)],
-                          SNAPSHOT_COLUMNS, fact_partition("fact_stock"))
-        add_time_keys(store, batch.select("time_key"))
-        batch.unpersist()
+        write_snapshots(store, snapshot(read_table(spark, data_dir, "stock_ledger"), as_of))
 
     for name, step in (("fact_production", production), ("fact_sales", sales), ("fact_stock", stock)):
         try:
@@ -336,6 +371,15 @@ WHERE product_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY product_id, machine_id, strftime(start_ts, '%Y-%m-%d:%H-%M')
                            ORDER BY run_id DESC) = 1
 """
+STOCK_SNAPSHOT_BACKFILL_SQL = """
+WITH days AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-06-15', INTERVAL 1 DAY))::DATE AS day),
+last_of_day AS (
+  SELECT * FROM stock_ledger
+  QUALIFY row_number() OVER (PARTITION BY material_id, stock_date ORDER BY ledger_id DESC) = 1)
+SELECT strftime(day, '%Y-%m-%d:00-00') AS time_key, wanted.material_id, quantity, min_quantity
+FROM (SELECT day, material_id FROM days, (SELECT DISTINCT material_id FROM stock_ledger)) AS wanted
+ASOF JOIN last_of_day ON wanted.material_id = last_of_day.material_id AND wanted.day >= last_of_day.stock_date
+"""
 INVENTORY_SNAPSHOT_SQL = """
 SELECT '2025-06-15:00-00' AS time_key, material_id, quantity, min_quantity
 FROM stock_ledger
