@@ -15,12 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import VIENNA, local_hour_key, utc_wall, wall_text
-from ..operators.upsert import (FIRST_ORDER, LAST_ORDER, combine_ordered, first_per_key, merge_ordered,
-                                merge_partitions)
+from ..operators.upsert import FIRST_ORDER, LAST_ORDER, combine_ordered, merge_ordered, merge_partitions
 from ..plans import news as news_plans
 from ..plans import orders as order_plans
 from ..plans import prices as price_plans
@@ -48,9 +47,10 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     return df
 
 
-def run_until_done(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_done(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                   mode: str = "append") -> None:
     """Process everything available now, micro-batch by micro-batch, then stop."""
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(handle).outputMode(mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -179,21 +179,37 @@ def stream_production_upsert(spark: SparkSession, source_dir: str, root: str, fi
 
 
 # -- orders -----------------------------------------------------------------------------------
+def first_seen(stream: DataFrame, keys: list[str], order: Column, columns: list[str]) -> DataFrame:
+    """For an update-mode stream: per key its first row, with ``is_new`` true in the micro-batch that brings the key.
+
+    Spark's state store keeps the first row of every key, without an end.  A key is new while all
+    its rows carry the time of one micro-batch; a replayed micro-batch has the same time again.
+    """
+    rest = [c for c in columns if c not in keys]
+    timed = stream.withColumn("_at", F.current_timestamp())
+    seen = timed.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct("_at", order)).alias("_row"),
+                                    (F.min("_at") == F.max("_at")).alias("is_new"))
+    return seen.select(*keys, "_row.*", "is_new").select(*columns, "is_new")
+
+
 def stream_order_import(spark: SparkSession, source_dir: str, root: str, file_glob: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Append the first row of every order id ever seen; the order store is the state,
-    so a revision arriving any time later is still dropped."""
+    """Append the first row of every order id ever seen.
+
+    The known ids are in the stream's state, so a micro-batch reads no stored order, and a
+    revision arriving any time later is still dropped.  A replayed micro-batch finds its rows
+    committed and writes nothing, but still runs, as that is what restores its state."""
     store = TableStore(spark, f"{root}/tables")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = store.read_batches("orders")
-        firsts = first_per_key(batch, ["order_id"], [stored_order_key()], order_plans.ORDER_COLUMNS)
-        if known is not None:
-            firsts = firsts.join(known.select("order_id"), "order_id", "left_anti")
-        store.append("orders", firsts.select(*order_plans.ORDER_COLUMNS), batch_id=batch_id)
-
-    run_until_done(read_stream(spark, source_dir, "sales_orders", file_glob, files_per_batch, stored_order=True),
-                   handle, f"{root}/checkpoints/orders")
+        if batch_id in store.batch_ids("orders"):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            store.append("orders", batch.where("is_new").drop("is_new"), batch_id=batch_id)
+
+    orders = read_stream(spark, source_dir, "sales_orders", file_glob, files_per_batch, stored_order=True)
+    run_until_done(first_seen(orders, ["order_id"], stored_order_key(), order_plans.ORDER_COLUMNS), handle,
+                   f"{root}/checkpoints/orders", "update")
     t = store.read_batches("orders")
     if t is None:
         return spark.createDataFrame([], "order_id bigint, customer_id bigint, order_date date, "

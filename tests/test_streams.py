@@ -10,10 +10,11 @@ import pytest
 
 from ferrolake.functions.timekeys import VIENNA, local_hour_key
 from ferrolake.operators.upsert import last_per_key
-from ferrolake.plans import news, prices, quotes, warehouse
+from ferrolake.plans import news, orders, prices, quotes, warehouse
 from ferrolake.sources.documents import embedded_quotes
 from ferrolake.sources.payloads import payload_hours
 from ferrolake.sources.tables import read_table, table_path
+from ferrolake.store import TableStore
 from ferrolake.streaming import streams
 
 
@@ -67,13 +68,39 @@ def test_archive_stream_completes_after_a_stop(spark, sf0001, scratch, monkeypat
                 prices.clean_price_series(spark, f"{scratch}/batch_archive"))
 
 
-def test_order_stream_keeps_first_rows_across_restarts(spark, sf001, scratch):
-    src = split_files(sf001, "sales_orders", ["order_id"], f"{scratch}/src", parts=3)
-    streams.stream_order_import(spark, src, f"{scratch}/state", "sales_orders-00[12].parquet", 1).count()
+def test_order_stream_keeps_first_rows_across_restarts(spark, sf001, scratch, monkeypatch):
+    src = split_files(sf001, "sales_orders", ["order_total", "delivery_date"], f"{scratch}/src", parts=4)
+    read_batches = TableStore.read_batches
+    monkeypatch.setattr(TableStore, "read_batches", lambda *args: pytest.fail("a micro-batch read stored orders"))
+    with pytest.raises(pytest.fail.Exception):  # only the final read of the result
+        streams.stream_order_import(spark, src, f"{scratch}/state", "sales_orders-00[12].parquet", 1)
+    monkeypatch.setattr(TableStore, "read_batches", read_batches)
+    got = streams.stream_order_import(spark, src, f"{scratch}/state", "sales_orders-*.parquet", 1)
+    first: dict = {}
+    for part in (1, 2, 3, 4):
+        for row in pq.read_table(f"{src}/sales_orders-{part:03d}.parquet").to_pylist():
+            first.setdefault(row["order_id"], tuple(row[c] for c in orders.ORDER_COLUMNS))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(first.values(), key=str)
+    assert got.count() < sum(pq.read_metadata(f"{src}/sales_orders-{p:03d}.parquet").num_rows for p in (1, 2, 3, 4))
+
+
+def test_order_stream_repeats_a_stopped_micro_batch(spark, sf0001, scratch, monkeypatch):
+    src = split_files(sf0001, "sales_orders", ["order_total", "delivery_date"], f"{scratch}/src", parts=3)
+    append, calls = TableStore.append, []
+
+    def stop_after_second(self, *args, **kwargs):
+        rows = append(self, *args, **kwargs)
+        calls.append(1)
+        if len(calls) == 2:
+            raise InterruptedError
+        return rows
+
+    monkeypatch.setattr(TableStore, "append", stop_after_second)
+    with pytest.raises(Exception, match="InterruptedError"):
+        streams.stream_order_import(spark, src, f"{scratch}/state", "sales_orders-*.parquet", 1)
     got = streams.stream_order_import(spark, src, f"{scratch}/state", "sales_orders-*.parquet", 1)
     landed = spark.read.parquet(*[f"{src}/sales_orders-{p:03d}.parquet" for p in (1, 2, 3)])
-    assert got.count() == got.select("order_id").distinct().count()
-    assert got.count() == landed.select("order_id").distinct().count()
+    assert got.count() == got.select("order_id").distinct().count() == landed.select("order_id").distinct().count()
 
 
 def test_news_quote_and_production_streams(spark, sf001, scratch):
