@@ -73,3 +73,21 @@ def payload_hours(payloads: DataFrame, empty_hours: bool = True) -> DataFrame:
     mean = F.avg("price")
     return ticks.groupBy(*keys, "hour_start").agg(mean.alias("price")).select(
         "payload_id", "series_id", "fetched_at", "hour_start", "price")
+
+
+def payload_means(payloads: DataFrame) -> DataFrame:
+    """The rows of ``payload_hours`` without empty hours, each payload's computed within its own row.
+
+    No grouping is involved, so a stream can aggregate the result."""
+    ticks = F.filter(tick_array(F.col("body")), lambda t: t.getField("price").isNotNull())
+    priced = F.transform(ticks, lambda t: F.struct(
+        utc_hour_floor(t.getField("ts")).alias("hour"), t.getField("price").alias("price")))
+
+    def mean(hour: Column) -> Column:
+        own = F.filter("_priced", lambda t: t.getField("hour") == hour)
+        total = F.aggregate(own, F.lit(0.0), lambda total, t: total + t.getField("price"))
+        return F.struct(hour.alias("hour_start"), (total / F.size(own)).alias("price"))
+
+    keys = ["payload_id", "series_id", "fetched_at"]
+    parsed = materialize(payloads.select(*keys, "body"), "_priced", priced)
+    return parsed.select(*keys, F.inline(F.transform(F.array_distinct("_priced.hour"), mean)))

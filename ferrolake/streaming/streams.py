@@ -1,14 +1,13 @@
 """Structured Streaming versions of the recurring loads.
 
-Each stream reads landed Parquet files as they arrive, and ``foreachBatch`` merges a
-micro-batch into a table of a ``TableStore``.  News and quotes append the rows that win
+Each stream reads landed Parquet files as they arrive, and ``foreachBatch`` writes each
+micro-batch to a table of a ``TableStore``.  The order import and the hourly prices keep what
+they have seen in Spark's state store.  News and quotes append the rows that win
 within their micro-batch, and readers pick the winners among those; a replayed micro-batch
 finds its rows committed and writes nothing.  Hourly prices and production are stored by
-month, of which a micro-batch rewrites only those it changes.  A restart resumes from the checkpoint.
-Merges keep the ordering columns of the rows that set each value, so the final
-tables equal the batch jobs whatever the split into micro-batches, and merging a
-replayed micro-batch again changes nothing.  No watermark drops late rows: lateness is bounded only by
-the table history, which the tables themselves hold.
+month, of which a micro-batch rewrites only those it changes.  A restart resumes from the
+checkpoint, and the final tables equal the batch jobs whatever the split into micro-batches.
+Only hourly prices have a watermark: of hours half a year back, later revisions are ignored.
 """
 
 from __future__ import annotations
@@ -19,14 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timekeys import VIENNA, local_hour_key, utc_wall, wall_text
-from ..operators.upsert import FIRST_ORDER, LAST_ORDER, combine_ordered, merge_ordered, merge_partitions
+from ..operators.upsert import (FIRST_ORDER, LAST_ORDER, combine_ordered, merge_ordered, merge_partitions,
+                                upsert_partitions)
 from ..plans import news as news_plans
 from ..plans import orders as order_plans
 from ..plans import prices as price_plans
 from ..plans import quotes as quote_plans
 from ..plans.warehouse import PRODUCTION_MEASURES, production_batch
 from ..sources.documents import embedded_quotes
-from ..sources.payloads import payload_hours
+from ..sources.payloads import payload_means
 from ..sources.tables import ORDER_COL, schema_of, stored_order_by_path, stored_order_key
 from ..store import TableStore
 
@@ -57,19 +57,20 @@ def run_until_done(stream: DataFrame, handle: Callable[[DataFrame, int], None],
 
 # -- hourly prices ----------------------------------------------------------------------------
 HOURLY_TABLE = "stream_hourly_prices"
+HOURLY_COLUMNS = ["series_id", "hour_start", "price"]
+#: Payloads count up to 180 days after their hours; others may by then hold the prices of the next two days.
+LATENESS = "183 days"
 
 
-def hourly_prices_handler(store: TableStore):
-    """Merge each micro-batch's hourly means into the month partitions it touches."""
-    month = F.substring(wall_text(utc_wall("hour_start")), 1, 7)
+def current_hours(payloads: DataFrame) -> DataFrame:
+    """For an update-mode stream: the price of every hour that a micro-batch changes, from the latest fetch.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = payload_hours(batch, empty_hours=False).select(
-            "series_id", "hour_start", "price", "fetched_at", "payload_id").persist()
-        merge_partitions(store, HOURLY_TABLE, rows, month, lambda t, b: merge_ordered(
-            t, b, ["series_id", "hour_start"], [], ["price"], ["fetched_at", "payload_id"]))
-        rows.unpersist()
-    return handle
+    The state holds one row per series and hour, and forgets hours older than ``LATENESS``
+    before the newest one."""
+    order = F.struct("fetched_at", "payload_id")
+    hours = payload_means(payloads).withWatermark("hour_start", LATENESS)
+    return hours.groupBy("series_id", F.window("hour_start", "1 hour").alias("hour")).agg(
+        F.max_by("price", order).alias("price"))
 
 
 def hourly_prices_table(store: TableStore) -> DataFrame:
@@ -81,9 +82,18 @@ def hourly_prices_table(store: TableStore) -> DataFrame:
 
 def stream_hourly_prices(spark: SparkSession, source_dir: str, root: str, file_glob: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
+    """Keep the price of every hour current; a micro-batch rewrites only the months in which a price changes."""
     store = TableStore(spark, f"{root}/tables")
-    run_until_done(read_stream(spark, source_dir, "price_payloads", file_glob, files_per_batch),
-                   hourly_prices_handler(store), f"{root}/checkpoints/hourly_prices")
+    month = F.substring(wall_text(utc_wall("hour_start")), 1, 7)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("series_id", F.col("hour.start").alias("hour_start"), "price").persist()
+        upsert_partitions(store, HOURLY_TABLE, rows, ["series_id", "hour_start"], ["price"], [F.lit(0)],
+                          HOURLY_COLUMNS, month)
+        rows.unpersist()
+
+    run_until_done(current_hours(read_stream(spark, source_dir, "price_payloads", file_glob, files_per_batch)),
+                   handle, f"{root}/checkpoints/hourly_prices", "update")
     return hourly_prices_table(store)
 
 

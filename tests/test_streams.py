@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -43,6 +44,26 @@ def test_hourly_prices_stream(spark, sf001, scratch):
     assert same(got, expected)
 
 
+def test_prices_fetched_half_a_year_late_still_count(spark, scratch):
+    def landed(part, rows):
+        body = '{"data": [{"date": "%s", "value": %s}]}'
+        table = spark.createDataFrame(
+            [(i, "n", dt.datetime.fromisoformat(at), body % (tick, price)) for i, at, tick, price in rows],
+            "payload_id bigint, series_id string, fetched_at timestamp, body string")
+        os.makedirs(f"{scratch}/src", exist_ok=True)
+        pq.write_table(table.toArrow(), f"{scratch}/src/price_payloads-{part}.parquet")
+        os.utime(f"{scratch}/src/price_payloads-{part}.parquet", (1_700_000_000 + part, 1_700_000_000 + part))
+
+    landed(1, [(1, "2025-01-01T12:00+00:00", "2025-01-01T08:00:00Z", 10), (2, "2025-01-01T12:00+00:00", "2025-01-01T09:00:00Z", 20)])
+    landed(2, [(3, "2025-06-29T12:00+00:00", "2025-07-01T08:15:00Z", 30)])
+    landed(3, [(4, "2025-06-30T07:00+00:00", "2025-01-01T08:15:00Z", 11)])  # 180 days late
+    landed(4, [(0, "2025-06-30T07:00+00:00", "2025-01-01T08:30:00Z", 99), (9, "2024-12-31T07:00+00:00", "2025-07-01T08:30:00Z", 99)])
+    for files in ("price_payloads-[12].parquet", "price_payloads-*.parquet"):  # stops once
+        got = streams.stream_hourly_prices(spark, f"{scratch}/src", f"{scratch}/state", files, 1)
+    assert sorted((r.time_key, r.price) for r in got.collect()) == [
+        ("2025-01-01:09-00", 11.0), ("2025-01-01:10-00", 20.0), ("2025-07-01:10-00", 30.0)]
+
+
 def test_archive_stream_restarts_without_duplicates(spark, sf001, scratch):
     src = split_files(sf001, "price_payloads", ["fetched_at", "payload_id"], f"{scratch}/src", parts=3)
     state = f"{scratch}/state"
