@@ -3,8 +3,8 @@ descriptive profile of every price series.
 
 Hourly means are computed per payload without a shuffle (see ``sources.payloads``);
 the only wide step is choosing, per (series, hour), the row of the latest fetch.
-Series statistics group by series, whose hourly history is small (24 rows a day), so
-exact percentiles and per-series arrays of at most 336 values are bounded.
+Series statistics are aggregated before the shuffle; quartiles come from counted ranges of
+prices, so no task holds a series.  Per-series arrays have at most 336 values.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from ..functions.calendar import german_month, german_weekday, weekday_num
 from ..functions.timekeys import VIENNA, local_hour_key, wall_time
 from ..operators import sequences
 from ..operators.columns import materialize
+from ..operators.quantiles import exact_quantiles
 from ..operators.upsert import last_per_key, upsert_partitions
+from ..session import stored
 from ..sources import archive
 from ..sources.payloads import payload_hours, price_ticks as unnest_ticks
 from ..sources.tables import read_table
@@ -27,6 +29,7 @@ from ..store import TableStore
 from .warehouse import add_time_keys
 
 ACF_LAGS = 336
+QUARTILES = [0.25, 0.5, 0.75]
 QUANTILE_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
@@ -75,6 +78,11 @@ def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         "series_id", "hour_start", "price")
 
 
+def stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``valid_prices`` written as a table first, for results that read them several times."""
+    return stored(valid_prices(spark, data_dir), "hourly-prices")
+
+
 def gaps(prices: DataFrame, zone: str = VIENNA) -> DataFrame:
     """Per series and local day between its first and last priced hour, the hours the
     day has (23 or 25 on clock-change days), the hours priced and the hours missing;
@@ -181,23 +189,22 @@ def clean_price_series(spark: SparkSession, archive_path: str, strict: bool = Fa
 # -- profile ----------------------------------------------------------------------------------
 def summarize(prices: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, linear-interpolated quartiles and max."""
-    q = F.percentile("price", [0.25, 0.5, 0.75])
     out = prices.groupBy("series_id").agg(
         F.count("price").alias("n"), F.avg("price").alias("mean"), F.stddev_samp("price").alias("std"),
-        F.min("price").alias("min"), q.alias("_q"), F.max("price").alias("max"))
-    return out.select("series_id", "n", "mean", "std", "min",
+        F.min("price").alias("min"), F.max("price").alias("max"))
+    return out.join(exact_quantiles(prices, "series_id", "price", QUARTILES, "_q"), "series_id", "left").select("series_id", "n", "mean", "std", "min",
                       F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
                       F.col("_q")[2].alias("q75"), "max")
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize(valid_prices(spark, data_dir))
+    return summarize(stored_prices(spark, data_dir))
 
 
 def boxplot(prices: DataFrame) -> DataFrame:
     """Quartiles, whiskers at the farthest prices within 1.5 IQR, outliers and notch."""
-    quart = prices.groupBy("series_id").agg(
-        F.count("price").alias("n"), F.percentile("price", [0.25, 0.5, 0.75]).alias("_q"))
+    quart = prices.groupBy("series_id").agg(F.count("price").alias("n")).join(
+        exact_quantiles(prices, "series_id", "price", QUARTILES, "_q"), "series_id")
     quart = quart.select("series_id", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
@@ -218,7 +225,7 @@ def boxplot(prices: DataFrame) -> DataFrame:
 
 
 def price_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boxplot(valid_prices(spark, data_dir))
+    return boxplot(stored_prices(spark, data_dir))
 
 
 def _local(prices: DataFrame) -> DataFrame:
@@ -353,7 +360,7 @@ def analysis_report(prices: DataFrame) -> DataFrame:
 
 
 def price_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis_report(valid_prices(spark, data_dir).persist())
+    return analysis_report(stored_prices(spark, data_dir))
 
 
 # -- the ingest job ---------------------------------------------------------------------------

@@ -20,6 +20,8 @@ from ..operators.columns import materialize
 # elements as text first, so that a bad element costs only itself.
 BODY_SCHEMA = "struct<body: array<struct<data: array<string>>>>"
 TICK_SCHEMA = "struct<date: string, value: double>"
+#: The form that needs no rewriting before it is converted.
+USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)$"
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
 
 
@@ -27,7 +29,8 @@ def iso_instant(text: Column) -> Column:
     """The instant of an ISO-8601 date-time with offset; seconds, fraction and the offset's colon are optional."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
     with_colon = F.regexp_replace(with_seconds, r"([+-]\d\d)(\d\d)$", "$1:$2")
-    return F.when(text.rlike(ISO_INSTANT), with_colon).try_cast("timestamp")
+    rewritten = F.when(text.rlike(ISO_INSTANT), with_colon)
+    return F.when(text.rlike(USUAL_INSTANT), text).otherwise(rewritten).try_cast("timestamp")
 
 
 def tick_array(body: Column) -> Column:
