@@ -34,15 +34,15 @@ QUANTILE_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
 # -- hourly prices ----------------------------------------------------------------------------
-def hourly(payloads: DataFrame) -> DataFrame:
+def hourly(payloads: DataFrame, *more: str) -> DataFrame:
     """Hourly prices: per (series, UTC hour) the mean of the latest-fetched payload
     (ties: higher payload id), labelled with its Vienna hour key.  Empty hours inside a
-    payload's range carry a NULL price."""
+    payload's range carry a NULL price.  ``more`` names further columns of ``payload_hours``."""
     rows = payload_hours(payloads, empty_hours=True)
     latest = last_per_key(rows, ["series_id", "hour_start"], ["fetched_at", "payload_id"],
-                          ["price", "payload_id"])
+                          ["price", "payload_id", *more])
     return latest.select("series_id", "hour_start", local_hour_key("hour_start", VIENNA).alias("time_key"),
-                         "price", "payload_id")
+                         "price", "payload_id", *more)
 
 
 def price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +110,11 @@ def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- archive ----------------------------------------------------------------------------------
 def archive_lines(hourly_rows: DataFrame) -> DataFrame:
     return hourly_rows.select("series_id", "hour_start",
-                              archive.archive_line(F.col("hour_start"), F.col("price")).alias("line"))
+                              archive.archive_line(*map(F.col, ("hour_start", "price", "cents"))).alias("line"))
 
 
 def price_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive_lines(hourly_prices(spark, data_dir))
+    return archive_lines(hourly(read_table(spark, data_dir, "price_payloads"), "cents"))
 
 
 def first_archived(payloads: DataFrame, archived: DataFrame | None) -> DataFrame:
@@ -127,7 +127,7 @@ def first_archived(payloads: DataFrame, archived: DataFrame | None) -> DataFrame
     rows = payload_hours(payloads, empty_hours=True)
     rows = rows.select("series_id", "hour_start", "payload_id",
                        F.struct("fetched_at", "payload_id").alias("_order"),
-                       archive.archive_line(F.col("hour_start"), F.col("price")).alias("line"))
+                       archive.archive_line(*map(F.col, ("hour_start", "price", "cents"))).alias("line"))
     rows = rows.withColumn("_label", archive.line_label(F.col("line")))
     first = F.min("_order").over(Window.partitionBy("series_id", "_label"))
     kept = rows.withColumn("_first", first).where(F.col("_order") == F.col("_first"))

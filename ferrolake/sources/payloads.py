@@ -52,11 +52,13 @@ def price_ticks(payloads: DataFrame) -> DataFrame:
 
 
 def payload_hours(payloads: DataFrame, empty_hours: bool = True) -> DataFrame:
-    """Each payload's own hourly means: payload_id, series_id, fetched_at, hour_start, price.
+    """Each payload's own hourly means: payload_id, series_id, fetched_at, hour_start, price, cents.
 
     Ticks are grouped by UTC hour ``[h, h+1)``.  With ``empty_hours`` every hour from
     the payload's first tick hour to its last appears, its price NULL when it holds no
-    priced tick; otherwise only hours with a priced tick appear.  The ticks of one
+    priced tick; otherwise only hours with a priced tick appear.  ``cents`` is the exact mean of
+    the prices as written, in hundredths rounded half-up, or NULL for an empty hour and
+    where a price has nine or more digits before the point.  The ticks of one
     payload sit in one task, so partial aggregation leaves at most one row per hour
     of a payload before the shuffle.
     """
@@ -73,9 +75,14 @@ def payload_hours(payloads: DataFrame, empty_hours: bool = True) -> DataFrame:
     ticks = parsed.select(*keys, F.inline(values))
     if not empty_hours:
         ticks = ticks.where(F.col("price").isNotNull())
-    mean = F.avg("price")
-    return ticks.groupBy(*keys, "hour_start").agg(mean.alias("price")).select(
-        "payload_id", "series_id", "fetched_at", "hour_start", "price")
+    exact = F.try_sum(F.col("price").try_cast("decimal(24,16)")).cast("decimal(34,16)")
+    all_exact = F.count("price") == F.count(F.col("price").try_cast("decimal(24,16)"))
+    hours = ticks.groupBy(*keys, "hour_start").agg(
+        F.avg("price").alias("price"), F.when(all_exact, exact).alias("_sum"), F.count("price").alias("_n"))
+    # half-up without a rounded quotient: the whole part of (2 * 100 * sum + n) / (2 * n)
+    cents = F.when(F.col("_n") > 0, F.signum(F.col("_sum")).cast("bigint") * F.expr(
+        "(abs(_sum) * 200BD + cast(_n AS decimal(10,0))) div cast(2 * _n AS decimal(11,0))"))
+    return hours.select("payload_id", "series_id", "fetched_at", "hour_start", "price", cents.alias("cents"))
 
 
 def payload_means(payloads: DataFrame) -> DataFrame:

@@ -55,8 +55,15 @@ def test_iso_forms_bad_elements_and_trailing_text(spark):
 
 
 def test_half_cents_round_up_in_the_archive(spark):
-    b = body([("2025-03-03T08:00:00Z", 15.81), ("2025-03-03T08:15:00Z", 15.82)])
-    assert prices.archive_lines(prices.hourly(payloads(spark, [(1, "s", at(2025, 3, 4), b)]))).first().line.endswith(";15,82")
+    hours = {"08": [15.81, 15.82], "09": [15.8149999998], "10": [-0.005], "11": [-0.004, None], "12": [0.1, 0.2, 0.015, 0.005],
+             "13": [15.814999999999, 15.815000000001], "14": [1e40], "15": [1e40, 1.0], "16": [None], "17": [12345678901.125],
+             "18": [0.004999999999999]}
+    b = body([(f"2025-03-03T{hour}:{15 * i:02d}:00Z", v) for hour, own in hours.items() for i, v in enumerate(own)])
+    rows = prices.archive_lines(prices.hourly(payloads(spark, [(1, "s", at(2025, 3, 4), b)]), "cents")).collect()
+    found = {f"{r.hour_start.astimezone(UTC):%H}": r.line.split(";")[-1] for r in rows}
+    assert found.pop("14").startswith("1000000000000000") and found.pop("15").startswith("5000000000000000")
+    assert found == {"08": "15,82", "09": "15,81", "10": "-0,01", "11": "0,00", "12": "0,08", "13": "15,82", "16": "nan",
+                     "17": "12345678901,13", "18": "0,00"}
 
 
 def test_hours_between_ticks_are_null(spark):
@@ -89,7 +96,7 @@ def test_latest_fetch_wins_and_autumn_hours_share_a_label(spark, scratch):
 def test_archive_line_format(spark):
     df = spark.createDataFrame([(at(2025, 3, 3, 7), 11.424), (at(2025, 7, 1, 21), -0.499), (at(2025, 7, 1, 22), None),
                                 (at(2025, 1, 1, 0), -0.001)], "hour_start timestamp, price double")
-    lines = [r.line for r in df.select(archive.archive_line(F.col("hour_start"), F.col("price")).alias("line")).collect()]
+    lines = [r.line for r in df.select(archive.archive_line(F.col("hour_start"), F.col("price"), F.round(F.col("price") * 100).cast("bigint")).alias("line")).collect()]
     assert lines == ["03.03.2025;08:00;CET;09:00;CET;11,42", "01.07.2025;23:00;CET;00:00;CET;-0,50",
                      "02.07.2025;00:00;CET;01:00;CET;nan", "01.01.2025;01:00;CET;02:00;CET;0,00"]
 
