@@ -24,6 +24,9 @@ from ..store import TableStore
 
 AS_OF = dt.date(2025, 6, 15)
 
+#: Days from an order to the arrival of its material, unless the caller lists lead times.
+SHORTEST_LEAD, LONGEST_LEAD = 3, 5
+
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "order_total", "delivery_date"]
 LINE_COLUMNS = ["line_id", "product_id", "quantity", "line_total", "order_id"]
 LEDGER_COLUMNS = ["ledger_id", "material_id", "quantity", "min_quantity", "stock_date"]
@@ -59,28 +62,41 @@ def order_line_import(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 
 # -- bill of materials explosion -------------------------------------------------------------
-def materials_of(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
+def materials_of(lines: DataFrame, orders: DataFrame, bom: DataFrame, lead_times: DataFrame | None = None) -> DataFrame:
     """One row per (line, bill-of-materials row) of the line's product.
 
-    ``used`` is line quantity × ratio in exact decimals; the lead time of its purchase (3 to
-    5 days) derives from the line id.  Lines with a NULL quantity and rows with a NULL ratio
-    yield nothing.
+    ``used`` is line quantity × ratio in exact decimals.  Its purchase arrives after the
+    product's lead time in ``lead_times`` (product_id, lead_days), on no day if that lacks the
+    product; without the list, after 3 to 5 days that derive from the line id.  Lines with a
+    NULL quantity and rows with a NULL ratio yield nothing.
     """
     b = bom.where(F.col("ratio").isNotNull()).select("bom_id", "product_id", "material_id", "ratio")
     l = lines.where(F.col("quantity").isNotNull()).select("line_id", "product_id", "quantity", "order_id")
-    exploded = l.join(b, "product_id").join(orders.select("order_id", "order_date", "delivery_date"), "order_id")
-    lead = (F.lit(3) + F.pmod(F.col("line_id"), F.lit(3))).cast("int")
-    return exploded.select(
+    ordered = l.join(orders.select("order_id", "order_date", "delivery_date"), "order_id")
+    lead = F.lit(SHORTEST_LEAD) + F.pmod(F.col("line_id"), F.lit(LONGEST_LEAD - SHORTEST_LEAD + 1)).cast("int")
+    if lead_times is not None:
+        ordered = ordered.join(lead_times.select("product_id", "lead_days"), "product_id", "left")
+        lead = F.col("lead_days").cast("int")
+    return ordered.join(b, "product_id").select(
         "line_id", "bom_id", "material_id", "order_date", "delivery_date",
         (F.col("quantity").cast("decimal(20,0)") * F.col("ratio")).alias("used"),
         F.date_add("order_date", lead).alias("arrival"))
 
 
-def explode_purchases(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
-    """One purchase per row of ``materials_of``, of the used quantity rounded up."""
-    return materials_of(lines, orders, bom).select(
-        "line_id", "bom_id", "material_id",
-        (F.lit(1) + F.pmod(F.col("line_id") + F.col("material_id"), F.lit(4))).cast("bigint").alias("supplier_id"),
+def explode_purchases(lines: DataFrame, orders: DataFrame, bom: DataFrame, suppliers: DataFrame | None = None,
+                      lead_times: DataFrame | None = None) -> DataFrame:
+    """One purchase per row of ``materials_of``, of the used quantity rounded up.
+
+    ``suppliers`` (material_id, supplier_id) says who delivers a material, no one if it is not
+    listed; without the list, one of four suppliers follows from the ids.
+    """
+    used = materials_of(lines, orders, bom, lead_times)
+    supplier = F.lit(1) + F.pmod(F.col("line_id") + F.col("material_id"), F.lit(4))
+    if suppliers is not None:
+        used = used.join(suppliers.select("material_id", "supplier_id"), "material_id", "left")
+        supplier = F.col("supplier_id")
+    return used.select(
+        "line_id", "bom_id", "material_id", supplier.cast("bigint").alias("supplier_id"),
         F.ceil("used").cast("bigint").alias("quantity"), "order_date", F.col("arrival").alias("delivery_date"))
 
 
@@ -91,6 +107,12 @@ def purchase_orders(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
     return explode_purchases(lines, orders, read_table(spark, data_dir, "bom"))
 
 
+def delivery_schedule(purchases: DataFrame) -> DataFrame:
+    """What each supplier delivers on which day: purchases and their quantity per material."""
+    return purchases.groupBy("supplier_id", "delivery_date", "material_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("quantity").cast("bigint").alias("quantity"))
+
+
 # -- movements --------------------------------------------------------------------------------
 def inflow(purchases: DataFrame) -> DataFrame:
     """Purchased quantity arriving per (delivery day, material)."""
@@ -105,19 +127,32 @@ def outflow(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
             .agg(F.sum("used").cast("decimal(38,4)").alias("outflow")))
 
 
-def movements(lines: DataFrame, orders: DataFrame, bom: DataFrame) -> DataFrame:
+def orders_moving(orders: DataFrame, day: dt.date, shortest: int = SHORTEST_LEAD, longest: int = LONGEST_LEAD) -> DataFrame:
+    """The orders that can move stock on ``day``: delivered then, or placed a lead time before."""
+    placed = F.col("order_date").between(F.lit(day - dt.timedelta(longest)), F.lit(day - dt.timedelta(shortest)))
+    return orders.where((F.col("delivery_date") == F.lit(day)) | placed)
+
+
+def movements(lines: DataFrame, orders: DataFrame, bom: DataFrame, day: dt.date | None = None,
+              lead_times: DataFrame | None = None) -> DataFrame:
     """Inflow, outflow and their difference per (day, material), in one pass over the lines.
 
     A purchase arrives on its own day and is used when its order is delivered; a side
-    without a movement counts as 0.
+    without a movement counts as 0.  With ``day``, only that day's, and only the orders that
+    can move stock on it are exploded.
     """
+    if day is not None:
+        bounds = () if lead_times is None else lead_times.agg(
+            F.coalesce(F.min("lead_days"), F.lit(0)), F.coalesce(F.max("lead_days"), F.lit(0))).first()
+        orders = orders_moving(orders, day, *bounds)
     none, nothing = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(30,4)")
     arrives = F.struct(F.col("arrival").alias("day"), F.ceil("used").cast("bigint").alias("inflow"),
                        nothing.alias("outflow"))
     leaves = F.struct(F.col("delivery_date").alias("day"), none.alias("inflow"),
                       F.col("used").cast("decimal(30,4)").alias("outflow"))
-    both = materials_of(lines, orders, bom).select("material_id", F.inline(F.array(arrives, leaves)))
-    sums = both.where(F.col("day").isNotNull()).groupBy("day", "material_id").agg(
+    both = materials_of(lines, orders, bom, lead_times).select("material_id", F.inline(F.array(arrives, leaves)))
+    wanted = F.col("day").isNotNull() if day is None else F.col("day") == F.lit(day)
+    sums = both.where(wanted).groupBy("day", "material_id").agg(
         F.sum("inflow").cast("bigint").alias("inflow"), F.sum("outflow").cast("decimal(38,4)").alias("outflow"))
     return sums.select("day", "material_id", "inflow", "outflow", (
         F.col("inflow").cast("decimal(38,4)") - F.col("outflow")).cast("decimal(38,4)").alias("net"))
@@ -192,7 +227,7 @@ def roll_forward(ledger: DataFrame, moves: DataFrame, day: dt.date,
 def inventory_roll_forward(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) -> DataFrame:
     """Ledger rows that posting ``day``'s movements appends to the given ledger."""
     orders, lines, bom = _imported(spark, data_dir, day)
-    moves = movements(lines, orders, bom)
+    moves = movements(lines, orders, bom, day)
     return roll_forward(read_table(spark, data_dir, "stock_ledger"), moves, day)
 
 
@@ -254,26 +289,30 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date
 
 # -- the intake job ---------------------------------------------------------------------------
 def run_order_intake(orders_export: DataFrame, lines_export: DataFrame, bom: DataFrame, base_ledger: DataFrame,
-                     store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
+                     store: TableStore, as_of: dt.date = AS_OF, suppliers: DataFrame | None = None,
+                     lead_times: DataFrame | None = None) -> DataFrame:
     """Import due orders and lines into ``store``, write purchases for the new lines and
     post ``as_of``'s stock movements.  Returns the ledger rows this run appended.
 
     The exports carry their stored order.  Every step looks at what is stored, not at what
     this run did before it, so a run after a stop between two writes completes the work:
     purchases are written per stored batch of lines, under its number, and a material is
-    posted unless the stored ledger rows hold it for the day.
+    posted unless the stored ledger rows hold it for the day.  ``suppliers`` and ``lead_times``
+    work as in ``explode_purchases``.
     """
     store.append("orders", due_orders(orders_export, as_of, store.read_batches("orders")))
     orders = store.read_batches("orders")
     store.append("order_lines", importable_lines(lines_export, orders, store.read_batches("order_lines")))
     for batch_id in sorted(set(store.batch_ids("order_lines")) - set(store.batch_ids("purchases"))):
         new_lines = store.read_batches("order_lines", [batch_id])
-        store.append("purchases", explode_purchases(new_lines, orders, bom).select(*PURCHASE_COLUMNS), batch_id)
+        store.append("purchases", explode_purchases(new_lines, orders, bom, suppliers, lead_times).select(
+            *PURCHASE_COLUMNS), batch_id)
 
     base_ledger, posted = base_ledger.select(*LEDGER_COLUMNS), store.read_batches("ledger")
     ledger = base_ledger if posted is None else base_ledger.unionByName(posted.select(*LEDGER_COLUMNS))
     days = None if posted is None else posted.select("material_id", F.col("stock_date").alias("day"))
-    new_rows = roll_forward(ledger, movements(store.read_batches("order_lines"), orders, bom), as_of, days)
+    moves = movements(store.read_batches("order_lines"), orders, bom, as_of, lead_times)
+    new_rows = roll_forward(ledger, moves, as_of, days)
     return store.append("ledger", new_rows).select(*LEDGER_COLUMNS)
 
 

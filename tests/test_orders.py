@@ -36,6 +36,29 @@ def test_due_orders_keep_first_row_in_stored_order(spark):
     assert [(r.order_id, r.order_total) for r in due] == [(1, Decimal("5.00")), (3, None)]
 
 
+def test_movements_of_one_day_come_from_few_orders(spark, sf0001):
+    due, lines, bom = orders._imported(spark, sf0001, orders.AS_OF)
+    parts = (lines, due, bom)
+    every = orders.movements(*parts)
+    for day in (D(2025, 6, 15), D(2025, 3, 3)):
+        assert sorted(map(tuple, orders.movements(*parts, day).collect())) == sorted(
+            map(tuple, every.where(F.col("day") == F.lit(day)).collect()))
+    assert orders.orders_moving(due, orders.AS_OF).count() < due.count() / 10
+
+
+def test_suppliers_and_lead_times_from_the_caller(spark):
+    order = spark.createDataFrame([(1, 1, D(2025, 3, 1), None, D(2025, 3, 20)), (2, 1, D(2025, 3, 1), None, None)], ORDERS)
+    lines = spark.createDataFrame([(30, 7, 10, None, 1), (31, 7, 20, None, 2), (32, 8, 5, None, 1)], LINES)
+    bom = spark.createDataFrame([(1, 7, 500, Decimal("1")), (2, 7, 501, Decimal("2")), (3, 8, 500, Decimal("1"))], BOM)
+    suppliers = spark.createDataFrame([(500, 77)], "material_id bigint, supplier_id bigint")
+    leads = spark.createDataFrame([(7, 14), (9, 1)], "product_id bigint, lead_days bigint")
+    schedule = orders.delivery_schedule(orders.explode_purchases(lines, order, bom, suppliers, leads))
+    assert sorted(map(tuple, schedule.collect()), key=str) == sorted([
+        (77, D(2025, 3, 15), 500, 2, 30), (None, D(2025, 3, 15), 501, 2, 60), (77, None, 500, 1, 5)], key=str)
+    moved = orders.movements(lines, order, bom, D(2025, 3, 15), leads)
+    assert sorted((r.material_id, r.inflow, r.outflow) for r in moved.collect()) == [(500, 30, 0), (501, 60, 0)]
+
+
 def test_purchase_quantities_round_up_in_decimals(spark):
     order = spark.createDataFrame([(1, 1, D(2025, 3, 1), None, D(2025, 3, 9))], ORDERS)
     lines = spark.createDataFrame([(30, 7, 10, None, 1), (31, 8, 100, None, 1), (32, 9, -10, None, 1),
