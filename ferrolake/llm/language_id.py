@@ -15,12 +15,15 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferrolake.llm.storage import text_groups
+
 #: Labelled documents per language that the model is fitted on.
 TRAINING_DOCS = 300
 #: Words per chain; longer texts are several chains.
@@ -30,16 +33,27 @@ BUCKETS = 1 << 16
 KEPT_WORDS = 400_000
 UNDETERMINED = "und"
 
+LONGEST_WORD = 40
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
+    """The runs of letters in a text, in lower case.
+
+    Digits such as ² or ½ are no letters.  Runs over 40 letters, as in scripts without spaces, are several words.
+    """
+    words = _WORD.findall(text.lower()) if text else []
+    if not all(map(str.isalpha, words)):
+        words = ["".join(run) for word in words for letters, run in groupby(word, str.isalpha) if letters]
+    if max(map(len, words), default=0) > LONGEST_WORD:
+        words = [word[i:i + LONGEST_WORD] for word in words for i in range(0, len(word), LONGEST_WORD)]
+    return words
 
 
 def _features(word: str, lexicon: dict[str, str]) -> list[int]:
     """Hash buckets of the word's affixes, trigrams, itself and its language in the lexicon."""
-    edged = f"^{word[:40]}$"
+    edged = f"^{word}$"
     names = ["bias", "w" + word, "l" + lexicon.get(word, "")]
     names += [f"p{word[:n]}" for n in (1, 2, 3)] + [f"s{word[-n:]}" for n in (1, 2, 3)]
     names += [edged[i:i + 3] for i in range(len(edged) - 2)]
@@ -189,14 +203,14 @@ class Labeller:
 
 def training_sample(docs: DataFrame, per_language: int = TRAINING_DOCS) -> list[tuple[str, str]]:
     """(lang, text) of at most ``per_language`` documents of each language, spread over the table by a hash."""
-    place = F.xxhash64("doc_id")
+    place = F.xxhash64("doc_id", "text")  # rows that share an id, but not those that repeat, have places of their own
     order = Window.partitionBy("lang").orderBy("place")
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     chosen = (known.select("doc_id", "lang", place.alias("place"))
               .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language))
     last = chosen.groupBy("lang").agg(F.max("place").alias("last")).collect()  # one row per language
     wanted = reduce(Column.__or__, [(F.col("lang") == row["lang"]) & (place <= row["last"]) for row in last], F.lit(False))
-    rows = known.where(wanted).select("lang", "text").collect()
+    rows = known.where(wanted).select("doc_id", "lang", "text").distinct().collect()
     return [(row["lang"], row["text"]) for row in rows]
 
 
@@ -211,16 +225,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(sent.value)
         labels = np.array([*sent.value.labels, UNDETERMINED], dtype=object)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                found = np.zeros((batch.num_rows, 1))
+        for batch in batches:
+            for at, texts in text_groups(batch.column("text")):
+                found = np.zeros((len(texts), 1))
                 if sent.value.labels:
-                    found = labeller.expected_words(batch.column("text").to_pylist())
+                    found = labeller.expected_words(texts)
                 total = found.sum(axis=1)
                 best = np.where(total > 0, found.argmax(axis=1), len(labels) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(labels[best], pa.string()),
+                    [batch.column("doc_id").slice(at, len(texts)), pa.array(labels[best], pa.string()),
                      pa.array(np.clip(found.max(axis=1) / np.maximum(total, 1e-300), 0, 1) * (total > 0))],
                     names=["doc_id", "lang_pred", "score"])
 

@@ -17,6 +17,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ferrolake.llm.storage import text_groups
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -29,17 +31,26 @@ class QualityRules:
     max_marked_share: float = 0.3
     #: Running text of this many words needs closing punctuation somewhere.
     min_unpunctuated_words: int = 30
+    #: This many lines in a row, each of at most so many words and without closing punctuation, are a menu.
+    min_menu_lines: int = 5
+    menu_words: int = 2
     #: A line that one word fills to this share says nothing.
     max_word_share: float = 0.5
     #: The share of words that a document may lose with its lines.
     max_lost_share: float = 0.5
 
 
-#: Phrases of page furniture; a short line that holds one is boilerplate.
+#: Phrases of page furniture; a line of up to 25 words that holds one is boilerplate.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
-               "enable javascript", "subscribe to our newsletter", "sign up for", "click here", "read more",
-               "is licensed under", "powered by", "skip to content", "back to top", "share this")
+               "enable javascript", "subscribe to our newsletter", "is licensed under", "skip to content",
+               "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados")
+#: Phrases that ordinary sentences hold too; only a line of up to 6 words that holds one is boilerplate.
+PROMPTS = ("sign up for", "click here", "read more", "powered by", "back to top", "share this")
 _BOILERPLATE = re.compile("|".join(BOILERPLATE), re.IGNORECASE)
+_PROMPTS = re.compile("|".join(PROMPTS), re.IGNORECASE)
+#: Words that only separate the entries of a menu or a path through a site.
+SEPARATORS = ("|", "||", "›", "»", "·", "•", "→")
+_SEPARATORS = frozenset(s.encode() for s in SEPARATORS)
 _SYMBOLS = "#*$%&|<>"
 _MARKED = re.compile(rb"[#*$%&<>]{2,}|!{2,}$")
 _CLOSED = re.compile(r"""[.!?…。！？:;]["'”’»)\]]*(\s|$)""")
@@ -51,9 +62,9 @@ COLUMNS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines big
 def line_fails(line: str, words: list[bytes], rules: QualityRules) -> bool:
     """Whether a line with ``words`` breaks a rule of navigation, symbols, boilerplate or punctuation."""
     n = len(words)
-    if n <= 25 and _BOILERPLATE.search(line):
+    if n <= 25 and (_BOILERPLATE.search(line) or n <= 6 and _PROMPTS.search(line)):
         return True
-    if "|" in line and sum(w in (b"|", b"||") for w in words) > rules.max_separator_share * n:
+    if not _SEPARATORS.isdisjoint(words) and sum(w in _SEPARATORS for w in words) > rules.max_separator_share * n:
         return True
     if any(s in line for s in ("!!", "##", "**", "$$", "%%", "&&", "<<", ">>")) and \
             sum(_MARKED.search(w) is not None for w in words) > rules.max_marked_share * n:
@@ -88,15 +99,31 @@ def repeated_window_words(words: list[list[bytes]], width: int = 5) -> np.ndarra
 def _judge(text: str, words: list[bytes], repeat_words: int, rules: QualityRules) -> tuple:
     seen, repeated, good, left = set(), 0, [], 0
     n = len(words)
+    menu: list[tuple[str, int]] = []  # short open lines that follow each other
+    menu_lines = 0
     for line in text.split("\n"):
         own = line.encode("utf-8", "surrogatepass").split()
         if not own:
             continue
         repeated += line in seen
         seen.add(line)
-        if not line_fails(line, own, rules):
+        fails = line_fails(line, own, rules)
+        if len(own) <= rules.menu_words and not _CLOSED.search(line):
+            menu_lines += 1
+            if not fails:
+                menu.append((line, len(own)))
+            continue
+        if menu_lines:
+            if menu_lines < rules.min_menu_lines:
+                good += [entry for entry, _ in menu]
+                left += sum(size for _, size in menu)
+            menu, menu_lines = [], 0
+        if not fails:
             good.append(line)
             left += len(own)
+    if menu_lines < rules.min_menu_lines:
+        good += [entry for entry, _ in menu]
+        left += sum(size for _, size in menu)
     failed = n < rules.min_words or 100 * repeat_words > rules.max_repeat_percent * n
     return (n, len(text) - sum(map(text.count, _WHITE)), sum(map(text.count, _SYMBOLS)), repeated, repeat_words,
             failed, not failed and n - left <= rules.max_lost_share * n, "\n".join(good))
@@ -116,9 +143,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                texts = [t or "" for t in batch.column("text").to_pylist()]
+            for at, texts in text_groups(whole.column("text")):
+                batch = whole.slice(at, len(texts))
                 words = [t.encode("utf-8", "surrogatepass").split() for t in texts]
                 rows = [_judge(*x, rules) for x in zip(texts, words, repeated_window_words(words).tolist(), strict=True)]
                 made = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)]

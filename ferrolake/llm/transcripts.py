@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferrolake.session import stored
+
 TURNS = "array<struct<role: string, text: string>>"
 #: An opening bracket or heading, a name, and what closes it.
 _MARKER = re.compile(
@@ -87,14 +89,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["kind", "state", "what", "n"])
 
 
-def fit_speaker_model(labelled: DataFrame, least: int = 3) -> SpeakerModel:
+def fit_speaker_model(labelled: DataFrame, least: int = 3, most_markers: int = 10_000) -> SpeakerModel:
     """Count a model from ``labelled`` chats with ``lines``: array<struct<role, begins, text>>.
 
-    Markers seen fewer than ``least`` times count as unknown names, so the counts that reach the
-    driver are bounded by the roles and the common markers.
+    Markers seen fewer than ``least`` times with a role, and all but the ``most_markers`` most
+    frequent ones, count as unknown names.  Roles, transitions and the other features are few and
+    kept however rare, so what reaches the driver is bounded.
     """
     counts = (labelled.select("lines").mapInArrow(_counted, "kind string, state string, what string, n bigint")
-              .groupBy("kind", "state", "what").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect())
+              .groupBy("kind", "state", "what").agg(F.sum("n").alias("n")))
+    is_marker = (F.col("kind") == "shows") & F.col("what").startswith("marker=") & (F.col("what") != "marker=")
+    counts = stored(counts, "line-counts")
+    common = counts.where(is_marker & (F.col("n") >= least)).orderBy(F.desc("n"), "state", "what").limit(most_markers)
+    counts = counts.where(~is_marker).collect() + common.collect()
     names = sorted({row["what"] for row in counts if row["kind"] == "state"})
     at = {name: i for i, name in enumerate(names)}
     start, step, shown = np.ones(len(names)), np.full((len(names), len(names)), 0.1), {}

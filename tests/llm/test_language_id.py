@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from ferrolake.llm.language_id import Labeller, fit, identify_languages, marginals
+from ferrolake.llm.language_id import Labeller, fit, identify_languages, marginals, words_of
 from ferrolake.llm.queries import document_languages
 
 
@@ -49,3 +49,8 @@ def test_texts_without_letters_and_without_training(spark):
     one = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_languages(docs, fit([("en", "some words")])).collect()}
     assert one == {1: ("und", 0.0), 2: ("und", 0.0), 3: ("en", 1.0)}
     assert {r["lang_pred"] for r in identify_languages(docs, fit([])).collect()} == {"und"}
+
+
+def test_words_are_letters_of_any_script():
+    assert words_of("½ ² ③ 12 _") == [] and words_of("x² is a½b, É") == ["x", "is", "a", "b", "é"]
+    assert "".join(words_of("本" * 95)) == "本" * 95 and len(words_of("本" * 95)) == 3

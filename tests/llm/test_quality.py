@@ -48,3 +48,13 @@ def test_lines_are_removed_before_documents_are_rejected(spark):
     texts = [f"Home | News | Shop | About\n{good}\n{other}\nAll rights reserved.", "Home | News | Shop | About | Help | More | Jobs"]
     got = apply_quality_rules(spark.createDataFrame([(t, "x") for t in texts], "text string, kept string")).collect()
     assert [(r["kept"], r["cleaned"]) for r in got] == [(True, f"{good}\n{other}"), (False, "")]
+
+
+def test_furniture_goes_and_sentences_about_it_stay(spark):
+    good = "This line has a number of different words and ends with a stop."
+    sentence = "In winter I read more books than in summer, as the days are short."
+    furniture = ["Home › News › Shop", "Alle Rechte vorbehalten.", "Read more", "Start\nNews\nShop\nJobs\nKontakt"]
+    kept = ["A short title", "Milk\nBread\nSalt"]  # too few lines for a menu
+    texts = [f"{good}\n{line}\n{sentence}" for line in [*furniture, *kept]]
+    got = apply_quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert [r["cleaned"] for r in sorted(got, key=lambda r: r["doc_id"])] == [f"{good}\n{sentence}"] * 4 + texts[4:]

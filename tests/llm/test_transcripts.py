@@ -32,6 +32,15 @@ def test_roles_are_recovered(spark):
     assert got[2, 0]["rendered"] == "" and [t["role"] for t in got[3, 2]["turns"]] == ["user", "assistant"]
 
 
+def test_one_chat_teaches_all_its_roles(spark):
+    chat = [("user", True, "User: what is it?"), ("assistant", True, "Assistant: It is a number."), ("user", True, "User: thanks")]
+    model = fit_speaker_model(spark.createDataFrame([(chat,)], LINES))
+    assert {role for role, _ in model.states} == {"user", "assistant"}
+    turns = parse_transcripts(spark.createDataFrame([(1, "User: why?\nAssistant: Because.")], "chat_id bigint, transcript string"),
+                              model).first()["turns"]
+    assert len(turns) == 2
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_speaker_model(spark.createDataFrame([], LINES))
     assert parse_transcripts(spark.createDataFrame([(1, "A: x")], "chat_id bigint, transcript string"), model).first()["turns"] == []
