@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -62,32 +62,39 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        #: Places of the open elements by tag, so that no search walks through all of them.
+        self.places: dict[str, list[int]] = {}
+
+    def _enter(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.open))
+        self.open.append(node)
+
+    def _leave(self, at: int) -> None:
+        """Close the open element at ``at`` and all within it."""
+        for node in self.open[at:]:
+            self.places[node.tag].pop()
+        del self.open[at:]
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of the tags, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
 
     def _close_implied(self, tag: str) -> None:
         ends, limits = IMPLIED_ENDS.get(tag, (set(), set()))
         if tag in _ENDS_PARAGRAPH:
             ends, limits = ends | {"p"}, limits | {"td", "th", "li", "div", "table", "button"}
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in ends:
-                del self.open[at:]
-                self._close_implied(tag)
-                return
-            if self.open[at].tag in limits:
-                return
+        while ends and (at := self._innermost(ends)) and at >= self._innermost(limits):
+            self._leave(at)
 
     def _enter_table_part(self, tag: str) -> None:
         """Close all that lies between a part of a table and its holder, and open a missing row."""
-        for at in range(len(self.open) - 1, 0, -1):
-            holder = self.open[at].tag
-            if holder in HIDDEN:
-                return
-            if holder in TABLE_PARTS[tag]:
-                del self.open[at + 1:]
-                if tag in ("td", "th") and holder != "tr":
-                    row = Node("tr", {})
-                    self.open[-1].children.append(row)
-                    self.open.append(row)
-                return
+        at = self._innermost(TABLE_PARTS[tag])
+        if at and at > self._innermost(HIDDEN):
+            self._leave(at + 1)
+            if tag in ("td", "th") and self.open[at].tag != "tr":
+                row = Node("tr", {})
+                self.open[at].children.append(row)
+                self._enter(row)
 
     def _add(self, item: Node | str) -> None:
         fits = item.isspace() if isinstance(item, str) else item.tag in TABLE_PARTS or item.tag in HIDDEN
@@ -104,25 +111,23 @@ class TreeBuilder(HTMLParser):
         if tag == "html":
             return
         if self.open[-1].tag == "head" and tag not in HIDDEN | VOID:
-            self.open.pop()  # content that the head can't hold begins the body
+            self._leave(len(self.open) - 1)  # content that the head can't hold begins the body
         self._close_implied(tag)
         if tag in TABLE_PARTS:
             self._enter_table_part(tag)
         node = Node(tag, dict(attrs))
         self._add(node)
         if tag not in VOID:
-            self.open.append(node)
+            self._enter(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                return
-            if self.open[at].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                return
+        at = self._innermost((tag,))
+        within = () if tag in ("table", "tr", "tbody", "thead", "tfoot") else ("td", "th", "table")
+        if at and at >= self._innermost(within):
+            self._leave(at)
 
     def handle_data(self, data: str) -> None:
         self._add(data)
@@ -179,6 +184,30 @@ def _table_rows(table: Node) -> list[list[Node]]:
     return [row for row in rows if row]
 
 
+def _span(cell: Node, name: str, most: int) -> int:
+    """How many columns or rows a cell covers, within the limits of browsers."""
+    value = (cell.attrs.get(name) or "").strip()
+    return min(max(int(value), 1), most) if value.isascii() and value.isdigit() else 1
+
+
+def _columns(rows: list[list[Node]]) -> list[list[int]]:
+    """The column of every cell, counting those that cells to the left and above cover."""
+    found, covered = [], {}  # columns covered from above, with the rows still to come
+    for row in rows:
+        places, below, at = [], {c: left - 1 for c, left in covered.items() if left > 1}, 0
+        for cell in row:
+            while covered.get(at):
+                at += 1
+            places.append(at)
+            wide, high = _span(cell, "colspan", 1000), _span(cell, "rowspan", len(rows))
+            if high > 1:
+                below.update(dict.fromkeys(range(at, at + wide), high - 1))
+            at += wide
+        found.append(places)
+        covered = below
+    return found
+
+
 def _put_table(rows: list[list[str]], out: Layout) -> None:
     widths = [max((_width(row[i]) for row in rows if i < len(row)), default=0) for i in range(max(map(len, rows)))]
     for row in rows:
@@ -220,6 +249,8 @@ def render(html: str | None) -> str:
                 item = inner.pop()
                 if isinstance(item, str):
                     text.append(item)
+                elif item.tag == "br":
+                    text.append("\n")
                 elif item.shown:
                     inner += reversed(item.children)
             for line in "".join(text).strip("\n").split("\n"):
@@ -227,11 +258,12 @@ def render(html: str | None) -> str:
             out.gap = True
             return
         if tag == "table" and (rows := _table_rows(node)):
-            tables.append((out, [[""] * len(row) for row in rows]))
+            columns = _columns(rows)
+            tables.append((out, [[""] * (own[-1] + 1) for own in columns]))
             steps.append(end_table)
             for r in range(len(rows) - 1, -1, -1):
                 for c in range(len(rows[r]) - 1, -1, -1):
-                    steps.extend([lambda r=r, c=c: end_cell(r, c), *reversed(rows[r][c].children), begin_cell])
+                    steps.extend([lambda r=r, c=columns[r][c]: end_cell(r, c), *reversed(rows[r][c].children), begin_cell])
             steps.extend(c for c in node.children if isinstance(c, Node) and c.tag == "caption" and c.shown)
             return
         if tag in ("ul", "ol"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from ferrolake.llm.html_text import extract_text, render
@@ -47,3 +49,21 @@ def test_pages(spark):
     pages = spark.createDataFrame([(1, "<p>a", "t"), (1, "<p>a", "t"), (2, None, None)], "page_id bigint, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "a"), (1, "a"), (2, "")]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_cells_that_cover_columns_and_rows():
+    table = ("<table><tr><th rowspan=2>Name<th colspan=2>Size<th>Note<tr><td>from<td>to<td>x"
+             "<tr><td>Rod<td>1<td>2<td>y<tr><td colspan=3>None<td>z</table>")
+    assert render(table).split("\n") == ["Name | Size |    | Note", "     | from | to | x", "Rod  | 1    | 2  | y", "None |      |    | z"]
+    assert render("<table><tr><td colspan=x>a<td rowspan=0>b<tr><td colspan=-2>c<td>d</table>") == "a | b\nc | d"
+
+
+def test_breaks_in_preformatted_text():
+    assert render("<pre>a<br>b\n  c</pre>") == "a\nb\n  c"
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    started = time.process_time()
+    assert render("<b>x " * 130_000).split() == ["x"] * 130_000
+    assert render("<div><p>x" * 60_000).split() == ["x"] * 60_000
+    assert time.process_time() - started < 30
