@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import forecast, news, orders, prices, quotes, warehouse
+from .plans import forecast, news, nightly, orders, prices, quotes, reports, warehouse
 from .session import fresh_dir
 from .sources.tables import read_table
 from .store import TableStore
@@ -48,6 +48,23 @@ def bom_bridge_reload(spark: SparkSession, data_dir: str, warehouse_root: str |
     return warehouse.reload_bom_bridge(spark, data_dir, _store(spark, warehouse_root, "warehouse"))
 
 
+def missing_master_data(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Keys that facts and the bill of materials use but no dimension holds.  Without a
+    warehouse, one is first loaded."""
+    store = _store(spark, warehouse_root, "warehouse")
+    if warehouse_root is None:
+        warehouse.run_load_dimensions(spark, data_dir, store)
+        warehouse.run_load_facts(spark, data_dir, store)
+        warehouse.reload_bom_bridge(spark, data_dir, store)
+    return reports.missing_keys(store)
+
+
+def nightly_warehouse_run(spark: SparkSession, data_dir: str, warehouse_root: str | None = None,
+                          as_of: dt.date = AS_OF) -> DataFrame:
+    """All nightly jobs into one warehouse; returns (table_name, row_count, time_keys)."""
+    return nightly.run_nightly(spark, data_dir, _store(spark, warehouse_root, "warehouse"), as_of)
+
+
 # -- orders -----------------------------------------------------------------------------------
 def order_intake(spark: SparkSession, data_dir: str, store_root: str | None = None,
                  as_of: dt.date = AS_OF) -> DataFrame:

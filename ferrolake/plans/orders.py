@@ -61,6 +61,45 @@ def order_line_import(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     return importable_lines(read_table(spark, data_dir, "order_lines", stored_order=True), orders)
 
 
+# -- rows that the import leaves out ----------------------------------------------------------
+def _left_out(rows: DataFrame, imported: DataFrame, table: str, key: str, columns: list[str]) -> DataFrame:
+    """Rejects among distinct export rows with their count ``n`` and, where it is known already, their ``reason``.
+
+    Of the rows that equal the imported one, one was imported and the others repeat it.
+    """
+    held = imported.select(F.col(key).alias("_key"), F.struct(*columns).alias("_held"))
+    same = F.struct(*columns).eqNullSafe(F.col("_held"))
+    open_rows = rows.where(F.col("reason").isNull()).join(held, F.col(key) == F.col("_key")).select(
+        key, F.when(same, "repeat").otherwise("revision").alias("reason"), (F.col("n") - same.cast("int")).alias("n"))
+    return (rows.where(F.col("reason").isNotNull()).select(key, "reason", "n").unionByName(open_rows)
+            .groupBy(key, "reason").agg(F.sum("n").alias("row_count")).where("row_count > 0")
+            .select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "reason", "row_count"))
+
+
+def import_rejects(orders_export: DataFrame, lines_export: DataFrame, orders: DataFrame, lines: DataFrame,
+                   as_of: dt.date) -> DataFrame:
+    """(table_name, row_id, reason, row_count) of the export rows that are not in ``orders`` and ``lines``.
+
+    The reason is 'not due' for orders dated after ``as_of``, 'no order' for lines whose order is
+    not imported, 'repeat' for rows equal to the imported row of their id, and else 'revision'.
+    Equal rows are counted before any join, so an id exported very often is one row there.
+    """
+    due = F.coalesce(F.col("order_date") <= F.lit(as_of), F.lit(False))
+    order_rows = orders_export.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("n")).withColumn(
+        "reason", F.when(~due, "not due"))
+    known = orders.select("order_id", F.lit(True).alias("_known"))
+    line_rows = lines_export.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("n")).join(known, "order_id", "left").withColumn(
+        "reason", F.when(F.col("_known").isNull(), "no order"))
+    return _left_out(order_rows, orders, "sales_orders", "order_id", ORDER_COLUMNS).unionByName(
+        _left_out(line_rows, lines, "order_lines", "line_id", LINE_COLUMNS))
+
+
+def order_import_rejects(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Exported orders and lines that an import into empty stores leaves out, with the reason."""
+    return import_rejects(read_table(spark, data_dir, "sales_orders"), read_table(spark, data_dir, "order_lines"),
+                          orders_due(spark, data_dir, as_of), order_line_import(spark, data_dir, as_of), as_of)
+
+
 # -- bill of materials explosion -------------------------------------------------------------
 def materials_of(lines: DataFrame, orders: DataFrame, bom: DataFrame, lead_times: DataFrame | None = None) -> DataFrame:
     """One row per (line, bill-of-materials row) of the line's product.
@@ -287,6 +326,12 @@ def order_line_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date
     return reconcile(orders, lines)
 
 
+def with_posted(base_ledger: DataFrame, store: TableStore) -> DataFrame:
+    """The landed stock ledger with the rows that order intakes have posted to ``store``."""
+    base_ledger, posted = base_ledger.select(*LEDGER_COLUMNS), store.read_batches("ledger")
+    return base_ledger if posted is None else base_ledger.unionByName(posted.select(*LEDGER_COLUMNS))
+
+
 # -- the intake job ---------------------------------------------------------------------------
 def run_order_intake(orders_export: DataFrame, lines_export: DataFrame, bom: DataFrame, base_ledger: DataFrame,
                      store: TableStore, as_of: dt.date = AS_OF, suppliers: DataFrame | None = None,
@@ -308,11 +353,10 @@ def run_order_intake(orders_export: DataFrame, lines_export: DataFrame, bom: Dat
         store.append("purchases", explode_purchases(new_lines, orders, bom, suppliers, lead_times).select(
             *PURCHASE_COLUMNS), batch_id)
 
-    base_ledger, posted = base_ledger.select(*LEDGER_COLUMNS), store.read_batches("ledger")
-    ledger = base_ledger if posted is None else base_ledger.unionByName(posted.select(*LEDGER_COLUMNS))
+    posted = store.read_batches("ledger")
     days = None if posted is None else posted.select("material_id", F.col("stock_date").alias("day"))
     moves = movements(store.read_batches("order_lines"), orders, bom, as_of, lead_times)
-    new_rows = roll_forward(ledger, moves, as_of, days)
+    new_rows = roll_forward(with_posted(base_ledger, store), moves, as_of, days)
     return store.append("ledger", new_rows).select(*LEDGER_COLUMNS)
 
 

@@ -309,9 +309,10 @@ def fact_partition(table: str):
     return F.substring("time_key", 1, 7)
 
 
-def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
+def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.date = AS_OF,
+                   ledger: DataFrame | None = None) -> DataFrame:
     """Production, then sales, then the stock snapshot, each adding the time keys of its
-    batch to the time dimension.
+    batch to the time dimension.  The snapshot is taken from ``ledger`` (default: the landed one).
 
     A failing fact is logged and the later ones still run.  Returns (table_name,
     row_count) of every table that holds rows afterwards.
@@ -337,7 +338,8 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
         batch.unpersist()
 
     def stock():
-        write_snapshots(store, snapshot(read_table(spark, data_dir, "stock_ledger"), as_of))
+        rows = read_table(spark, data_dir, "stock_ledger") if ledger is None else ledger
+        write_snapshots(store, snapshot(rows, as_of))
 
     for name, step in (("fact_production", production), ("fact_sales", sales), ("fact_stock", stock)):
         try:
