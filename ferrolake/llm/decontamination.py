@@ -1,7 +1,7 @@
 """Benchmark decontamination: test items that a document contains, whole or nearly whole.
 
 An item is found in a document if the document holds at least four fifths of the item's
-distinct five-word shingles.  A short item is a tiny part of a long document, too small for
+distinct five-word shingles; an item of fewer words is one shingle of its own length.  A short item is a tiny part of a long document, too small for
 MinHash signatures of whole documents.  So items are partitioned by size, documents are cut
 into overlapping windows of twice each size, and only shingles that occur in some item
 count: an item then fills most of a window that holds it, and their signatures meet.  The
@@ -10,6 +10,8 @@ candidates are verified by exact containment in the whole document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +28,24 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingles(df: DataFrame, key: str) -> DataFrame:
-    """(key, pos, shingle) for every run of five words; the shingle is a 64-bit hash of its words."""
+def _shingles(df: DataFrame, key: str, width: int = SHINGLE_WORDS) -> DataFrame:
+    """(key, pos, shingle) for every run of ``width`` words; the shingle is a 64-bit hash of its words."""
     words = df.select(key, _words(F.col("text")).alias("words"))
     places = words.select(key, "words", F.explode(
-        F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS))).alias("pos"))
-    return places.select(key, "pos", F.xxhash64(*[F.col("words")[F.col("pos") + i] for i in range(SHINGLE_WORDS)])
+        F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))).alias("pos"))
+    return places.select(key, "pos", F.xxhash64(*[F.col("words")[F.col("pos") + i] for i in range(width)])
                          .alias("shingle"))
 
 
+def _short_items(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
+    """(item_id, shingle) of the items too short for a full shingle, and the lengths they have."""
+    short = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(
+        F.size("words").between(1, SHINGLE_WORDS - 1))
+    lengths = [row[0] for row in short.select(F.size("words")).distinct().collect()]
+    return short.select("item_id", F.xxhash64(*[F.get("words", F.lit(i)) for i in range(SHINGLE_WORDS - 1)])
+                        .alias("shingle")), lengths
+
+
 def _signature(shingles: DataFrame, *group: str) -> DataFrame:
     """The smallest of each hash function's values per group."""
     seeds = F.explode(F.array(*[F.lit(i) for i in range(SIGNATURE)])).alias("seed")
@@ -46,17 +57,21 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     """Pairs (doc_id, item_id, shared, n_shingles) of documents and benchmark items they contain.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Rows that share an id count
-    as one document or item; null ids and null texts match nothing, and neither do items of
-    fewer than five words.  Repeated items are all reported.
+    as one document or item; null ids and texts without words match nothing.  An item of one to four
+    words is found wherever these words stand in a row, so a benchmark of single common words
+    finds most documents.  Repeated items are all reported.
     """
-    items = stored(_shingles(benchmark.where("item_id IS NOT NULL"), "item_id").select("item_id", "shingle").distinct(),
-                   "item-shingles")
+    benchmark = benchmark.where("item_id IS NOT NULL")
+    short, lengths = _short_items(benchmark)
+    items = stored(_shingles(benchmark, "item_id").select("item_id", "shingle").union(short).distinct(), "item-shingles")
     sizes = items.groupBy("item_id").agg(F.count("*").alias("n_shingles")).withColumn(
         "width", F.pow(2.0, F.ceil(F.log2("n_shingles"))).cast("bigint"))
     items = stored(items.join(sizes, "item_id"), "sized-item-shingles")
     known = stored(items.select("shingle", "width").distinct(), "known-shingles")
 
-    found = stored(_shingles(docs.where("doc_id IS NOT NULL"), "doc_id").join(known, "shingle"), "found-shingles")
+    docs = docs.where("doc_id IS NOT NULL")
+    places = reduce(DataFrame.union, [_shingles(docs, "doc_id", n) for n in [SHINGLE_WORDS, *lengths]])
+    found = stored(places.join(known, "shingle"), "found-shingles")
     window = F.floor(F.col("pos") / F.col("width"))
     windows = found.select("doc_id", "shingle", "width", F.explode(F.array(window, window - 1)).alias("window"))
     near = _signature(windows, "doc_id", "width", "window").select("doc_id", "width", "seed", "low").distinct()

@@ -47,3 +47,12 @@ def test_documents_without_items_stay_as_they_are(spark):
     assert sorted(str(r["doc_id"]) for r in remove_contaminated(clean, benchmark).collect()) == ["2", "2", "3", "None", "None"]
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 5
     assert remove_contaminated(docs.limit(0), benchmark).columns == docs.columns
+
+
+def test_short_items_are_found_as_a_whole(spark):
+    items = ["Who was it", "who was", "Nobody", "", None, "one two three four", "one two three four five"]
+    texts = ["I asked: who WAS it?", "who it was", "nobody, nobody", "zero one two three four", "one two three four five", "", None]
+    benchmark = spark.createDataFrame([*enumerate(items), (9, "nobody")], "item_id bigint, text string")
+    found = contained_items(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [
+        (0, 0), (0, 1), (2, 2), (2, 9), (3, 5), (4, 5), (4, 6)]
