@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, clean, run
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
@@ -25,3 +25,10 @@ def test_an_empty_table(spark, sf0001, scratch):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
     assert run(spark, scratch).count() == 0
+
+
+def test_columns_named_like_the_measures_keep_their_values(spark):
+    text = "This line has a number of different words and ends with a stop."
+    docs = spark.createDataFrame([(1, text, -5, "own", "x"), (2, None, 0, None, None)],
+                                 "doc_id bigint, text string, n_words int, cleaned string, kept string")
+    assert clean(spark, docs, "").collect() == [(1, text, -5, "own", "x")]
