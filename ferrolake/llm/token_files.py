@@ -39,6 +39,8 @@ _WIDE = r" [\s\p{Z}\x{85}\x0B]|[\s\p{Z}\x{85}\x0B] "
 #: Pre-tokens also end where a line of visible characters does, and before a mark that follows a letter.
 #: Cutting there too leaves fewer distinct pieces; a line end at a piece's start says that no space came before it.
 _EDGES = ((r"([^\s\p{Z}\x{85}\x0B])\n([^\s\p{Z}\x{85}\x0B])", "\\1 \n\n \n\\2"), (r"(\pL)([.,;:?!])", "\\1 \n\\2"))
+#: A piece that is empty or has white space at an end; its neighbours in running text might change its ids.
+_OPEN = r"^\n?\z|^\n?[\t\x0B\f\r\p{Z}\x{85}\x1C-\x1F]|^\n\n|[\s\p{Z}\x{85}\x0B\x1C-\x1F]\z"
 
 
 class PieceEncoder:
@@ -60,43 +62,53 @@ class PieceEncoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():  # a byte-level token is written with one character per byte
             self.token_bytes[number] = len(token)
-        #: Pieces by the text after their space; the first piece of a text has none and is marked by a line end.
-        self.numbers: dict[str, int] = {}
+        #: Known pieces: the text after their space; one that no space comes before starts with a line end.
+        self.names = pa.array([], pa.large_string())
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
         self.uses = np.empty(0, np.int32)
 
     def _forget_rare(self) -> None:
         """Keep the half of the allowed pieces that most texts used."""
         kept = np.sort(np.argsort(-self.uses, kind="stable")[:KEPT_PIECES // 2])
-        names, counts = list(self.numbers), np.diff(self.ends)[kept]
+        counts = np.diff(self.ends)[kept]
         ends = np.cumsum(counts)
         self.ids = self.ids[np.repeat(self.ends[kept] - ends + counts, counts) + np.arange(int(counts.sum()))]
         self.ends, self.uses = np.concatenate([[0], ends]), self.uses[kept]
-        self.numbers = {names[old]: new for new, old in enumerate(kept.tolist())}
+        self.names = self.names.take(pa.array(kept))
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [coded.ids for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _running(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words in running text, dealt out to them by their bytes."""
-        ids = np.array(self._whole([" " + " ".join(words)])[0], np.int64)
-        sizes = np.fromiter((len(w) if w.isascii() else len(w.encode("utf-8")) for w in words), np.int64, len(words))
-        last = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes + 1))
+    def _running(self, words: pa.Array, gap: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in running text, each with ``gap`` before it, dealt out to them by their bytes."""
+        ids = np.array(self._whole([gap + gap.join(words.to_pylist())])[0], np.int64)
+        sizes = pc.binary_length(words).to_numpy() + len(gap)
+        last = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes))
         return ids, np.diff(last + 1, prepend=0)
 
-    def _learn(self, pieces: list[str]) -> None:
-        words = [p for p in pieces if p and p[0] != "\n" and not p[-1].isspace()]
-        others = [p for p in pieces if not (p and p[0] != "\n" and not p[-1].isspace())]
-        coded = [self._running(words[at:at + 4096]) for at in range(0, len(words), 4096)]
-        own = self._whole([p[1:] if p[:1] == "\n" else " " + p for p in others])
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Add new pieces and return their numbers."""
+        line, alone = pc.starts_with(pieces, "\n"), pc.match_substring_regex(pieces, _OPEN)
+        kinds = np.where(alone, 2, np.where(line, 1, 0))
+        order = np.argsort(kinds, kind="stable")
+        sorted_pieces, (words, lines, _) = pieces.take(pa.array(order)), np.bincount(kinds, minlength=3)
+        coded = [self._running(sorted_pieces[at:min(at + 4096, words)], " ") for at in range(0, words, 4096)]
+        for at in range(words, words + lines, 4096):  # their line ends, one id each, only keep them apart
+            ids, counts = self._running(sorted_pieces[at:min(at + 4096, words + lines)], "")
+            coded.append((np.delete(ids, np.cumsum(counts) - counts), counts - 1))
+        own = self._whole([p[1:] if p[:1] == "\n" else " " + p for p in sorted_pieces[words + lines:].to_pylist()])
         coded.append((np.array([i for ids in own for i in ids], np.int64), np.array([*map(len, own)], np.int64)))
-        self.numbers.update(zip(words + others, range(len(self.numbers), len(self.numbers) + len(pieces)), strict=True))
+        numbers = np.empty(len(pieces), np.int64)
+        numbers[order] = np.arange(len(self.names), len(self.names) + len(pieces))
+        self.names = pa.concat_arrays([self.names, sorted_pieces])
         self.ids = np.concatenate([self.ids, *(ids for ids, _ in coded)]).astype(np.uint32)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([n for _, n in coded]))])
+        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int32)])
+        return numbers
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.numbers) > KEPT_PIECES:
+        if len(self.names) > KEPT_PIECES:
             self._forget_rare()
         given = pa.array(texts, pa.large_string())
         wide = pc.match_substring_regex(given, _WIDE)
@@ -108,10 +120,9 @@ class PieceEncoder:
             marked = pc.replace_substring_regex(marked, edge, cut)
         pieces = pc.split_pattern(marked, " ")
         distinct = pieces.flatten().dictionary_encode()
-        here = distinct.dictionary.to_pylist()
-        self._learn([p for p in here if p not in self.numbers])
-        known = np.fromiter(map(self.numbers.__getitem__, here), np.int64, len(here))
-        self.uses = np.concatenate([self.uses, np.zeros(len(self.numbers) - len(self.uses), np.int32)])
+        here = distinct.dictionary
+        known = pc.fill_null(pc.index_in(here, value_set=self.names), -1).to_numpy().astype(np.int64)
+        known[known < 0] = self._learn(here.filter(pa.array(known < 0)))
         self.uses[known] += 1
         which = known[distinct.indices.to_numpy()]
         starts = self.ends[which]

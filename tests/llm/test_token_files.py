@@ -58,6 +58,15 @@ def test_special_names_have_their_own_id(tokenizer_path, reference):
     assert [50256 in ids for ids in found] == [True, True, True, False]
 
 
+def test_new_line_starts_are_tokenised_together(tokenizer_path, reference, monkeypatch):
+    encoder = PieceEncoder(open(tokenizer_path, encoding="utf-8").read())
+    given_texts, whole = [], encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: given_texts.extend(texts) or whole(texts))
+    texts = ["\n".join(f"line{i}é, and more" for i in range(300)), "\n\n\nfar down\n\tend", "Start"]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [*map(reference, texts)]
+    assert len(given_texts) < 12
+
+
 def test_forgetting_changes_no_ids(tokenizer_path, reference, monkeypatch):
     monkeypatch.setattr("ferrolake.llm.token_files.KEPT_PIECES", 6)
     encoder = PieceEncoder(open(tokenizer_path, encoding="utf-8").read())
