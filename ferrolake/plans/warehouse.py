@@ -310,9 +310,11 @@ def fact_partition(table: str):
 
 
 def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.date = AS_OF,
-                   ledger: DataFrame | None = None) -> DataFrame:
+                   ledger: DataFrame | None = None, imported: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Production, then sales, then the stock snapshot, each adding the time keys of its
     batch to the time dimension.  The snapshot is taken from ``ledger`` (default: the landed one).
+    ``imported`` are the orders and lines that an import of the exports into empty stores gives, if
+    the caller has them.
 
     A failing fact is logged and the later ones still run.  Returns (table_name,
     row_count) of every table that holds rows afterwards.
@@ -328,9 +330,12 @@ def run_load_facts(spark: SparkSession, data_dir: str, store: TableStore, as_of:
         batch.unpersist()
 
     def sales():
-        orders = order_plans.orders_due(spark, data_dir, as_of)
-        lines = order_plans.importable_lines(
-            read_table(spark, data_dir, "order_lines", stored_order=True), orders)
+        if imported is None:
+            orders = order_plans.orders_due(spark, data_dir, as_of)
+            lines = order_plans.importable_lines(
+                read_table(spark, data_dir, "order_lines", stored_order=True), orders)
+        else:
+            orders, lines = imported
         batch = sales_batch(lines, orders).persist()
         upsert_partitions(store, "fact_sales", batch, SALES_KEYS, SALES_UPDATES, ["line_id"], SALES_COLUMNS,
                           fact_partition("fact_sales"))
